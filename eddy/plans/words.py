@@ -122,3 +122,71 @@ def partition_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.max("offset").alias("max_offset"),
                  F.sum("null_word").cast("long").alias("null_words"),
                  F.max("delay").alias("max_delay_seconds")))
+
+
+def late_word_events(spark: SparkSession, base_dir: str, delay_s: int = 60) -> DataFrame:
+    """Messages that arrive behind a ``delay_s`` watermark and windows would drop.
+
+    The number of late rows is also reported as an observed metric
+    (``late_rows``) when the result is computed.
+    """
+    from pyspark.sql import Observation
+    from eddy.operators.watermark import late_rows
+
+    late = late_rows(words(spark, base_dir), "event_time", "ingest_time", delay_s)
+    observed = late.observe(Observation("late_word_events"), F.count(F.lit(1)).alias("late_rows"))
+    return observed.select("partition", "offset", "event_time", "ingest_time", "word", "behind_seconds")
+
+
+def batched_words(spark: SparkSession, base_dir: str, per_partition: int = 3) -> DataFrame:
+    """Distinct messages with their batch id."""
+    return assign_batches(words(spark, base_dir), per_partition)
+
+
+def transactional_global_count(spark: SparkSession, base_dir: str, per_partition: int = 3) -> DataFrame:
+    """Messages per batch and the replay-safe running total after each batch."""
+    from eddy.operators.incremental import batch_totals
+
+    return batch_totals(batched_words(spark, base_dir, per_partition)).select("batch_id", "batch_count", "total")
+
+
+def keyed_count_with_prev(spark: SparkSession, base_dir: str, per_partition: int = 3) -> DataFrame:
+    """Per batch and touched word, its new cumulative count and the count before."""
+    from eddy.operators.incremental import keyed_counts_with_prev
+
+    b = batched_words(spark, base_dir, per_partition).where(F.col("word").isNotNull())
+    return keyed_counts_with_prev(b, "word")
+
+
+def word_bucket_deltas(spark: SparkSession, base_dir: str, per_partition: int = 3,
+                       bucket_size: int = 10) -> DataFrame:
+    """Per batch, the +1/-1 changes words make to the histogram of counts."""
+    from eddy.operators.incremental import bucket_deltas
+
+    return bucket_deltas(keyed_count_with_prev(spark, base_dir, per_partition), "word", bucket_size)
+
+
+def transactional_word_histogram(spark: SparkSession, base_dir: str, per_partition: int = 3,
+                                 bucket_size: int = 10) -> DataFrame:
+    """Per batch and touched bucket, how many words it holds after the batch."""
+    from eddy.operators.incremental import histogram_after_batches
+
+    return histogram_after_batches(word_bucket_deltas(spark, base_dir, per_partition, bucket_size))
+
+
+def word_count_histogram(spark: SparkSession, base_dir: str, bucket_size: int = 10) -> DataFrame:
+    """How many distinct words have a total count in each bucket of ``bucket_size``."""
+    from eddy.operators.incremental import count_histogram
+
+    counts = counted_words(spark, base_dir).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return count_histogram(counts, "count", bucket_size)
+
+
+def union_text_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentence and word streams fed into one text stream, every row kept."""
+    cols = ["partition", "offset", "event_time"]
+    s = read_table(spark, base_dir, "sentence_events").select(
+        F.lit("sentence_events").alias("source"), *cols, F.col("sentence").alias("text"))
+    w = read_table(spark, base_dir, "word_events").select(
+        F.lit("word_events").alias("source"), *cols, F.col("word").alias("text"))
+    return s.unionByName(w)
