@@ -2,51 +2,64 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 
-def duckdb_result(sf_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(sf_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
-
-def _normal(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        s = out[c]
-        if isinstance(s.dtype, pd.DatetimeTZDtype):
-            out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
-        elif pd.api.types.is_datetime64_any_dtype(s):
-            out[c] = s.astype("datetime64[us]")
-        elif pd.api.types.is_float_dtype(s):
-            out[c] = s.round(6)
-        elif pd.api.types.is_bool_dtype(s):
-            out[c] = s.astype(object)
-        elif pd.api.types.is_integer_dtype(s):
-            out[c] = s.astype("Int64")
-    out = out.astype(object).where(out.notna(), None)
-    return out.sort_values(list(out.columns), key=lambda col: col.map(lambda v: (v is None, str(v)))).reset_index(drop=True)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _value(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("t", v.isoformat())
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, float):
+        return ("f", v)
+    if isinstance(v, int):
+        return ("i", v)
+    if v is None:
+        return ("n", None)
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_value(x) for x in v))
+    return ("s", str(v))
+
+
+def _key(row):
+    return tuple((k, round(v, 6) if k == "f" and math.isfinite(v) else v) if k != "l" else (k, str(v))
+                 for k, v in row)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    table = df.toArrow()
+    return table.column_names, [tuple(r.values()) for r in table.to_pylist()]
 
 
 def assert_same(spark_df, sf_dir: str, sql: str) -> None:
-    got = spark_df.toPandas()
-    want = duckdb_result(sf_dir, sql)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = _normal(got), _normal(want)
+    gcols, grows = spark_rows(spark_df)
+    wcols, wrows = duckdb_rows(sf_dir, sql)
+    assert gcols == wcols, (gcols, wcols)
+    g = sorted((tuple(_value(v) for v in r) for r in grows), key=lambda r: str(_key(r)))
+    w = sorted((tuple(_value(v) for v in r) for r in wrows), key=lambda r: str(_key(r)))
     assert len(g) == len(w), f"row counts differ: spark {len(g)} duckdb {len(w)}"
-    for c in g.columns:
-        a, b = g[c].tolist(), w[c].tolist()
-        for i, (x, y) in enumerate(zip(a, b)):
-            if isinstance(x, float) and isinstance(y, float):
-                assert np.isclose(x, y, rtol=1e-9, atol=1e-9), (c, i, x, y)
+    for a, b in zip(g, w):
+        for (ka, va), (kb, vb), col in zip(a, b, gcols):
+            if ka == "f" or kb == "f":
+                assert va is not None and vb is not None and math.isclose(float(va), float(vb), rel_tol=1e-9,
+                                                                          abs_tol=1e-9), (col, a, b)
             else:
-                assert x == y, (c, i, x, y, g.iloc[i].to_dict(), w.iloc[i].to_dict())
+                assert (ka, va) == (kb, vb), (col, a, b)
