@@ -30,7 +30,7 @@ def check_window(length_s: int, slide_s: int) -> int:
 def slot_start(ts: Column, slot_s: int) -> Column:
     """Start of the epoch-aligned slot holding ``ts``."""
     us = F.unix_micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(slot_s * MICROS)))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(slot_s * MICROS).cast("long")))
 
 
 def slot_counts(df: DataFrame, time_col: str, keys: list[str], slot_s: int,
@@ -46,7 +46,7 @@ def _spread(slots: DataFrame, slide_s: int, n_windows: int) -> DataFrame:
     k = F.explode(F.sequence(F.lit(0), F.lit(n_windows - 1))).alias("_k")
     return (slots.select("*", k)
             .withColumn("window_end", F.timestamp_micros(
-                F.unix_micros("slot_start") + (F.col("_k") + 1) * F.lit(slide_s * MICROS))))
+                F.unix_micros("slot_start") + (F.col("_k").cast("long") + 1) * F.lit(slide_s * MICROS).cast("long"))))
 
 
 def rolling_counts(df: DataFrame, time_col: str, keys: list[str], length_s: int, slide_s: int,

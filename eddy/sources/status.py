@@ -65,12 +65,16 @@ def parse_status(df: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = F.from_json(value, STATUS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     out = df.withColumn("s", parsed)
     bad = value.isNull() | F.col("s._corrupt").isNotNull()
+    # A corrupt value keeps no partially parsed fields.
+    out = out.withColumn("_bad", bad).withColumn("s", F.when(~F.col("_bad"), F.col("s")))
+    bad = F.col("_bad")
     text_ok = F.expr("schema_of_variant(s.text)") == F.lit("STRING")
     return (out
             .withColumn("corrupt", F.when(bad, value))
             .withColumn("text", F.when(~bad & text_ok, F.expr("variant_get(s.text, '$', 'string')")))
             .withColumn("status_id", F.when(~bad, F.col("s.id")))
-            .withColumn("is_status", ~bad & F.col("status_id").isNotNull() & F.col("text").isNotNull()))
+            .withColumn("is_status", ~bad & F.col("status_id").isNotNull() & F.col("text").isNotNull())
+            .drop("_bad"))
 
 
 def status_records(feed: DataFrame) -> DataFrame:
