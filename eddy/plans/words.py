@@ -190,3 +190,15 @@ def union_text_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     w = read_table(spark, base_dir, "word_events").select(
         F.lit("word_events").alias("source"), *cols, F.col("word").alias("text"))
     return s.unionByName(w)
+
+
+def word_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word message once, with the number of rows that delivered it.
+
+    The streaming form, which lands the same rows batch by batch and resumes
+    after a stop, is ``eddy.streaming.jobs.ingest_words``.
+    """
+    from eddy.operators.messages import message_deliveries
+
+    msgs = message_deliveries(read_table(spark, base_dir, "word_events"))
+    return msgs.select("partition", "offset", "event_time", "ingest_time", "word", "deliveries")

@@ -135,3 +135,9 @@ SELECT 'sentence_events' AS source, "partition", "offset", event_time, sentence
 UNION ALL
 SELECT 'word_events', "partition", "offset", event_time, word FROM word_events
 """
+
+WORD_STREAM_INGEST_SQL = """
+SELECT "partition", "offset", any_value(event_time) AS event_time, any_value(ingest_time) AS ingest_time,
+       any_value(word) AS word, count(*)::BIGINT AS deliveries
+FROM word_events GROUP BY "partition", "offset"
+"""

@@ -25,6 +25,7 @@ CASES = [
     (words.partition_stats, words_sql.STREAM_TAP_PARTITION_STATS_SQL),
     (words.late_word_events, words_sql.LATE_WORD_EVENTS_SQL),
     (words.union_text_streams, words_sql.UNION_STREAMS_SQL),
+    (words.word_stream_ingest, words_sql.WORD_STREAM_INGEST_SQL),
 ]
 
 
