@@ -63,7 +63,10 @@ def parse_status(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     value = F.col(value_col)
     parsed = F.from_json(value, STATUS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    out = df.withColumn("s", parsed)
+    # The parse is produced by a one-element generator: a filter on parsed
+    # fields then stays above it instead of being pushed down with the
+    # parse inlined into every reference, so each value is parsed once.
+    out = df.select("*", F.explode(F.array(parsed)).alias("s"))
     bad = value.isNull() | F.col("s._corrupt").isNotNull()
     # A corrupt value keeps no partially parsed fields.
     out = out.withColumn("_bad", bad).withColumn("s", F.when(~F.col("_bad"), F.col("s")))
