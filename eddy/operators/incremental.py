@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 
 from eddy.operators.sequence import ordered_running_sum
 
+# Batch ids per ordering block. Counts are pre-aggregated to one row per
+# (key, batch), so a block never holds more rows than this and its width
+# needs no pass over the data to choose.
+BATCH_BLOCK = 1 << 16
+
 
 def batch_totals(batched: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Rows per batch and the running total after it: batch_id, batch_count, total."""
     per_batch = batched.groupBy(batch_col).agg(F.count(F.lit(1)).alias("batch_count"))
     return ordered_running_sum(per_batch, [], [batch_col], F.col(batch_col), F.col("batch_count"),
-                               out="total", target_rows=1 << 16)
+                               out="total", width=BATCH_BLOCK)
 
 
 def keyed_counts_with_prev(batched: DataFrame, key: str, batch_col: str = "batch_id") -> DataFrame:
     """Per batch and touched key: the new cumulative ``count`` and ``prev_count`` (null if new)."""
     per_batch = batched.groupBy(batch_col, key).agg(F.count(F.lit(1)).alias("_n"))
     running = ordered_running_sum(per_batch, [key], [batch_col], F.col(batch_col), F.col("_n"),
-                                  out="count", target_rows=1 << 16)
+                                  out="count", width=BATCH_BLOCK)
     prev = F.col("count") - F.col("_n")
     return (running.withColumn("prev_count", F.when(prev > 0, prev).cast("long"))
             .select(batch_col, key, "count", "prev_count"))
@@ -54,7 +59,7 @@ def histogram_after_batches(deltas: DataFrame, batch_col: str = "batch_id") -> D
     """Per batch and touched bucket, the number of keys in it after the batch (zeros kept)."""
     per = deltas.groupBy(batch_col, "bucket").agg(F.sum("delta").cast("long").alias("_d"))
     running = ordered_running_sum(per, ["bucket"], [batch_col], F.col(batch_col), F.col("_d"),
-                                  out="words", target_rows=1 << 16)
+                                  out="words", width=BATCH_BLOCK)
     return running.select(batch_col, "bucket", "words")
 
 

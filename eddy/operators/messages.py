@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.sequence import ordered_row_number
+from eddy.operators.sequence import TARGET_BLOCK_ROWS, ordered_row_number
 
 MESSAGE_KEY = ["partition", "offset"]
 
 
-def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per message; a replay repeats the key and is an exact copy."""
-    return df.dropDuplicates(key or MESSAGE_KEY)
+def distinct_messages(df: DataFrame, key: list[str] | None = None, exact_copies: bool = True) -> DataFrame:
+    """One row per message; a replay repeats the key and is an exact copy.
+
+    With exact copies, removing equal rows is the same as keeping one row per
+    key, and it plans as a hash aggregate with partial aggregation; keeping
+    the first row per key (``exact_copies=False``) sorts the whole input.
+    """
+    return df.distinct() if exact_copies else df.dropDuplicates(key or MESSAGE_KEY)
 
 
 def assign_batches(messages: DataFrame, per_partition: int, partition_col: str = "partition",
@@ -24,7 +29,9 @@ def assign_batches(messages: DataFrame, per_partition: int, partition_col: str =
     """
     if per_partition < 1:
         raise ValueError("per_partition must be at least 1")
-    numbered = ordered_row_number(messages, [partition_col], [offset_col], F.col(offset_col), out="_i")
+    # Offsets are unique within a partition, so blocks of this many offsets hold at most as many rows.
+    numbered = ordered_row_number(messages, [partition_col], [offset_col], F.col(offset_col), out="_i",
+                                  width=TARGET_BLOCK_ROWS)
     return (numbered.withColumn(out, F.ceil(F.col("_i") / F.lit(per_partition)).cast("long"))
             .drop("_i"))
 

@@ -25,7 +25,10 @@ def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataF
     return df
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one table. Column pruning and filters reach the scan through Catalyst."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table; ``spread`` spreads a single-split scan (see ``spread_small_scan``).
+
+    Column pruning and filters reach the scan through Catalyst.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
     return spread_small_scan(df) if spread else df
