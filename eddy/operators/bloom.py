@@ -70,9 +70,9 @@ def build(members: DataFrame, item_col: str, spec: BloomSpec) -> DataFrame:
 def might_contain(df: DataFrame, item_col: str, filt: DataFrame, spec: BloomSpec,
                   out: str = "maybe_member") -> DataFrame:
     """Add ``out``: true when every hash function finds its bit set (null for a null item)."""
-    if spec.words > MAX_INLINE_WORDS:
-        raise ValueError(f"filter of {spec.words} words is larger than {MAX_INLINE_WORDS} words")
     item = F.col(item_col)
+    if spec.words > MAX_INLINE_WORDS:
+        return _might_contain_by_join(df, item_col, filt, spec, out)
     words = filt.agg(F.transform(F.sort_array(F.collect_list(F.struct("hash_no", "word_no", "bits"))),
                                  lambda s: s["bits"]).alias("_a")).scalar()
 
@@ -85,3 +85,16 @@ def might_contain(df: DataFrame, item_col: str, filt: DataFrame, spec: BloomSpec
     return (df.withColumn("_bloom", words)
             .withColumn(out, F.when(item.isNotNull(), test))
             .drop("_bloom"))
+
+
+def _might_contain_by_join(df: DataFrame, item_col: str, filt: DataFrame, spec: BloomSpec, out: str) -> DataFrame:
+    """The same test for a filter too large to ship whole: distinct items join the words they need."""
+    items = df.select(F.col(item_col).alias("_item")).where(F.col("_item").isNotNull()).distinct()
+    probes = (items.select("_item", F.explode(F.sequence(F.lit(0), F.lit(spec.hashes - 1))).alias("hash_no"))
+              .withColumn("_p", bit_position(F.col("_item"), F.col("hash_no"), spec))
+              .withColumn("word_no", (F.col("_p") / 64).cast("long")))
+    hits = (probes.join(filt, ["hash_no", "word_no"], "left")
+            .withColumn("_set", _shift("shiftright", F.coalesce("bits", F.lit(0).cast("long")), F.col("_p") % 64)
+                        .bitwiseAND(F.lit(1)) == F.lit(1))
+            .groupBy("_item").agg(F.bool_and("_set").alias(out)))
+    return df.join(hits, F.col(item_col) == F.col("_item"), "left").drop("_item")

@@ -132,3 +132,14 @@ def test_bloom_on_built_rows(spark):
     probes = spark.createDataFrame([("the",), ("and",), ("",), (None,), ("zebra",)], "w string")
     got = {r.w: r.maybe_member for r in bloom.might_contain(probes, "w", filt, spec).collect()}
     assert got["the"] and got["and"] and got[""] and got[None] is None
+
+
+def test_bloom_join_path_matches_inline_path(spark, monkeypatch):
+    spec = bloom.BloomSpec(bits=300, hashes=2, seed=5)
+    members = spark.createDataFrame([(w,) for w in ["of", "the", "and", "to"]], "w string")
+    filt = bloom.build(members, "w", spec)
+    probes = spark.createDataFrame([(w,) for w in ["of", "the", "zzz", "qq", "and", None]], "w string")
+    inline = {r.w: r.maybe_member for r in bloom.might_contain(probes, "w", filt, spec).collect()}
+    monkeypatch.setattr(bloom, "MAX_INLINE_WORDS", 0)
+    joined = {r.w: r.maybe_member for r in bloom.might_contain(probes, "w", filt, spec).collect()}
+    assert inline == joined
