@@ -16,6 +16,7 @@ from eddy.functions.text import normalize, split_whitespace
 from eddy.operators import bloom, sketches
 from eddy.operators.requests import request_pieces, requests_for
 from eddy.plans.statuses import statuses
+from eddy.session import materialize
 from eddy.sources.stop_words import clean_stop_words
 from eddy.sources.tables import read_table
 
@@ -59,6 +60,22 @@ def bloom_filter_stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return bloom.might_contain(words, "word", filt, STOP_WORD_BLOOM, out="maybe_stop")
 
 
+def item_counts(spark: SparkSession, base_dir: str, by_parity: bool = False) -> DataFrame:
+    """Exact count per sketch item word (and per partition parity of the status), written once per job.
+
+    The sketch build and the candidate list both start from these counts, so
+    the feed is parsed and tokenised once however many parts of a job use it.
+    """
+    items = sketch_items(spark, base_dir)
+    keys = [(F.pmod(F.col("partition"), F.lit(2)) == 0).alias("even")] if by_parity else []
+    counts = items.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("true_count"))
+    return materialize(counts, "sketch_item_counts")
+
+
+def _sketch_of(counts: DataFrame) -> DataFrame:
+    return sketches.build(counts, "word", STATUS_SKETCH, weight_col="true_count")
+
+
 def status_sketch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The Count-Min cell table of the sketch items."""
     return sketches.build(sketch_items(spark, base_dir), "word", STATUS_SKETCH)
@@ -80,9 +97,8 @@ def cms_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def heavy_hitter_words(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` status words with the highest sketch estimates: rank, word, estimate."""
-    items = sketch_items(spark, base_dir)
-    cells = sketches.build(items, "word", STATUS_SKETCH)
-    return sketches.top_k(items, "word", cells, STATUS_SKETCH, k)
+    counts = item_counts(spark, base_dir)
+    return sketches.top_k(counts, "word", _sketch_of(counts), STATUS_SKETCH, k)
 
 
 def cms_top_k(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
@@ -99,10 +115,9 @@ def cms_top_k(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
 
 def cms_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sketches of statuses first seen on even and on odd partitions, merged cell by cell."""
-    items = sketch_items(spark, base_dir)
-    even = F.pmod(F.col("partition"), F.lit(2)) == 0
-    a = sketches.build(items.where(even), "word", STATUS_SKETCH)
-    b = sketches.build(items.where(~even), "word", STATUS_SKETCH)
+    counts = item_counts(spark, base_dir, by_parity=True)
+    a = _sketch_of(counts.where(F.col("even")))
+    b = _sketch_of(counts.where(~F.col("even")))
     merged, _ = sketches.merge([(a, STATUS_SKETCH), (b, STATUS_SKETCH)])
     return merged
 
@@ -119,10 +134,9 @@ def cms_error_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sketch_accuracy_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct item word: exact count, estimate, their difference and whether it is within eps * N."""
-    items = sketch_items(spark, base_dir)
-    cells = sketches.build(items, "word", STATUS_SKETCH)
-    exact = items.groupBy("word").agg(F.count(F.lit(1)).alias("true_count"))
-    est = sketches.estimate(exact, "word", cells, STATUS_SKETCH)
+    counts = item_counts(spark, base_dir)
+    cells = _sketch_of(counts)
+    est = sketches.estimate(counts, "word", cells, STATUS_SKETCH)
     n = sketches.total(cells).scalar()
     error = (F.col("estimate") - F.col("true_count")).cast("long")
     return est.select("word", "true_count", F.col("estimate").cast("long"), error.alias("error"),

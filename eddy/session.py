@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
 # handling, and Arrow for the few pandas steps.
@@ -50,3 +51,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for a job's tables."""
     return os.path.join(ensure_checkpoint_dir(spark), name)
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder now and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a job: it is
+    computed once, in one pass, and its lineage is cut, so a lost executor
+    re-reads it instead of recomputing it from the raw input. Each call
+    writes a new folder.
+    """
+    spark = df.sparkSession
+    path = os.path.join(work_dir(spark, "materialized"), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
