@@ -40,3 +40,16 @@ p AS (SELECT request_id, unnest({_DROP_TRAILING.format(c='args')}) AS word FROM
 SELECT r.request_id, coalesce(sum(c.n), 0)::BIGINT AS total
 FROM r LEFT JOIN p ON p.request_id = r.request_id LEFT JOIN c ON c.word = p.word GROUP BY ALL
 """
+
+ROLLING_TOP_SENTENCE_WORDS_SQL = f"""
+WITH {_S},
+e AS (SELECT unnest(regexp_extract_all(sentence, '\\S+')) AS word, epoch_us(event_time) AS us
+      FROM s WHERE sentence IS NOT NULL),
+x AS (SELECT word, us - (us % 3000000) + 3000000 * (k + 1) AS end_us FROM e, range(0, 3) t(k)),
+c AS (SELECT end_us, word, count(*) AS cnt FROM x GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY end_us ORDER BY cnt DESC, word) AS rnk FROM c)
+SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(end_us - 9000000)) AS window_start,
+       (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(end_us)) AS window_end,
+       rnk::INTEGER AS rank, word, cnt::BIGINT AS count
+FROM r WHERE rnk <= 5
+"""

@@ -57,3 +57,18 @@ def stock_volume_query(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = request_pieces(reqs, split_lowercase(F.col("args"))).where(F.col("piece") != "")
     return (pieces.join(state, pieces["piece"] == state["symbol"], "inner")
             .select("request_id", "position", "symbol", "volume"))
+
+
+def top_traded_symbols(spark: SparkSession, base_dir: str, length_s: int = 300, slide_s: int = 60,
+                       n: int = 5) -> DataFrame:
+    """Trending symbols: the ``n`` upper-cased symbols with the most shares in each sliding window.
+
+    Ties are broken by symbol ascending; windows with no trades have no rows.
+    """
+    from eddy.operators.ranking import top_n_per_group
+
+    t = trade_csv_ingest(spark, base_dir).withColumn("symbol", F.upper("symbol"))
+    c = rolling_counts(t, "trade_time", ["symbol"], length_s, slide_s, weights={"volume": F.col("shares")})
+    ranked = top_n_per_group(c.withColumn("volume", F.col("volume").cast("long")), ["window_end"],
+                             "symbol", "volume", n)
+    return ranked.select("window_end", "rank", "symbol", "volume", F.col("count").cast("long").alias("trades"))

@@ -46,3 +46,14 @@ x AS (SELECT request_id, unnest(range(len(l))) AS position, lower(unnest(l)) AS
 SELECT request_id, position::INTEGER AS position, v.symbol, v.volume FROM x JOIN v ON v.symbol = x.piece
 WHERE x.piece <> ''
 """
+
+TOP_TRADED_SYMBOLS_SQL = f"""
+WITH {_PARSED},
+e AS (SELECT upper(symbol) AS symbol, epoch_us(trade_time) AS us, shares FROM t),
+x AS (SELECT symbol, us - (us % 60000000) + 60000000 * (k + 1) AS end_us, shares FROM e, range(0, 5) r(k)),
+v AS (SELECT end_us, symbol, sum(shares)::BIGINT AS volume, count(*)::BIGINT AS trades FROM x GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY end_us ORDER BY volume DESC, symbol) AS rnk FROM v)
+SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(end_us)) AS window_end, rnk::INTEGER AS rank,
+       symbol, volume, trades
+FROM r WHERE rnk <= 5
+"""
