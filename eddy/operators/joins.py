@@ -133,7 +133,33 @@ def timeout_join(gender: DataFrame, age: DataFrame, timeout_s: int = 30) -> Data
     gap = (F.col("t") - F.lag("t").over(w)) > F.lit(timeout_s * 1_000_000)
     seg = keyed.withColumn("segment", F.sum(F.coalesce(gap.cast("int"), F.lit(0))).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    paired = seg.groupBy("person_id", "segment").applyInArrow(_pair_segment(timeout_s * 1_000_000), JOIN_RESULT)
-    both = paired.unionByName(null_keys)
+    # Segments of one or two rows (most people) are decided by window functions; only
+    # longer segments, whose pairing depends on the order of several rows, go to Python.
+    in_seg = Window.partitionBy("person_id", "segment")
+    ordered = in_seg.orderBy("t", "side_rank", F.col("value").isNull(), "value")
+    seg = (seg.withColumn("_size", F.count(F.lit(1)).over(in_seg))
+           .withColumn("_rn", F.row_number().over(ordered))
+           .withColumn("_sides", F.max(F.when(F.col("side_rank") == 0, 1).otherwise(0)).over(in_seg)
+                       + F.max(F.when(F.col("side_rank") == 1, 1).otherwise(0)).over(in_seg)))
+    short = seg.where(F.col("_size") <= 2)
+    long_segments = seg.where(F.col("_size") > 2).drop("_size", "_rn", "_sides")
+    paired = long_segments.groupBy("person_id", "segment").applyInArrow(
+        _pair_segment(timeout_s * 1_000_000), JOIN_RESULT)
+    # Two rows of different sides within the timeout pair; otherwise the first row expires
+    # and a second row of the same side is a duplicate.
+    both_sides = F.col("_sides") == 2
+    pairs = (short.where(both_sides)
+             .groupBy("person_id", "segment")
+             .agg(F.max("gender").alias("gender"), F.max("age").alias("age"),
+                  F.min("t").alias("first_us"), F.max("t").alias("matched_us"))
+             .select(F.lit("pair").alias("kind"), "person_id", "gender", "age", "first_us", "matched_us",
+                     F.lit(None).cast("string").alias("side"), F.lit(None).cast("long").alias("event_us"),
+                     F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("reason")))
+    lone = (short.where(~both_sides)
+            .select(F.lit("reject").alias("kind"), "person_id", F.lit(None).cast("string").alias("gender"),
+                    F.lit(None).cast("int").alias("age"), F.lit(None).cast("long").alias("first_us"),
+                    F.lit(None).cast("long").alias("matched_us"), "side", F.col("t").alias("event_us"), "value",
+                    F.when(F.col("_rn") == 1, F.lit("expired")).otherwise(F.lit("duplicate")).alias("reason")))
+    both = paired.unionByName(pairs).unionByName(lone).unionByName(null_keys)
     return both.select("*", *[F.timestamp_micros(f"{n}_us").alias(f"{n}_time")
                               for n in ("first", "matched", "event")])
