@@ -16,7 +16,7 @@ from eddy.operators.graph import reach_counts
 from eddy.operators.incremental import keyed_counts_with_prev
 from eddy.operators.messages import assign_batches, distinct_messages
 from eddy.operators.ranking import top_n_per_group
-from eddy.operators.tap import tap
+from eddy.operators.tap import source_partitions, tap
 from eddy.operators.windows import rolling_counts
 from eddy.sources.status import distinct_statuses, iso_timestamp, parse_status, status_records
 from eddy.sources.tables import read_table
@@ -70,19 +70,31 @@ def function_upper_case(spark: SparkSession, base_dir: str, pattern: str = "[a-z
             .select("status_id", "screen_name", F.upper("screen_name").alias("upper_name"), "text"))
 
 
-def keyword_status_tap(spark: SparkSession, base_dir: str,
-                       keywords: tuple[str, ...] = ("quimi", "judroka")) -> DataFrame:
-    """Statuses holding any tracked keyword as a whole token, ignoring case.
+def tapped_keyword_statuses(spark: SparkSession, base_dir: str,
+                            keywords: tuple[str, ...] = ("quimi", "judroka")):
+    """``keyword_status_tap`` with its tap: returns (statuses, observation).
 
-    The input is tapped: rows read and the partition range are observed as
-    metrics named ``status_feed_tap`` while rows pass through unchanged.
+    Once the statuses are computed, the observation holds ``rows`` (messages
+    read), the partition range and ``rows_per_partition``.
     """
-    observed, _ = tap(feed(spark, base_dir), "status_feed_tap", "partition")
+    raw = feed(spark, base_dir)
+    observed, obs = tap(raw, "status_feed_tap", "partition", source_partitions(raw))
     s = distinct_statuses(observed)
     if keywords:
         wanted = F.array(*[F.lit(k.lower()) for k in keywords])
         s = s.where(F.arrays_overlap(terms(F.col("text")), wanted))
-    return s.select("status_id", "screen_name", "text", "created_at")
+    return s.select("status_id", "screen_name", "text", "created_at"), obs
+
+
+def keyword_status_tap(spark: SparkSession, base_dir: str,
+                       keywords: tuple[str, ...] = ("quimi", "judroka")) -> DataFrame:
+    """Statuses holding any tracked keyword as a whole token, ignoring case.
+
+    The input is tapped: rows read per source partition are observed as
+    metrics named ``status_feed_tap`` while rows pass through unchanged (see
+    ``tapped_keyword_statuses`` for the observation).
+    """
+    return tapped_keyword_statuses(spark, base_dir, keywords)[0]
 
 
 def status_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
