@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eddy.operators.sequence import block_width, ordered_running_sum
+
 
 def common_keys(sides: list[DataFrame], exclude: tuple[str, ...] = ()) -> list[str]:
     """The fields present on every side, in the first side's order."""
@@ -109,6 +111,31 @@ def _reject(row, reason: str) -> dict:
             "event_us": row["t"], "value": row["value"], "reason": reason}
 
 
+def key_segments(keyed: DataFrame, timeout_us: int, width: int | None = None) -> DataFrame:
+    """Number each key's runs of rows less than the timeout apart (``segment``), in parallel per time block.
+
+    A row's predecessor is found inside its (key, time block) or, for the
+    first row of a block, as the last time of the key's previous block in a
+    small per-block table; segment numbers are then a blocked running sum of
+    the gaps. No step gathers all rows of one key.
+    """
+    if width is None:
+        width = block_width(keyed, F.col("t"))
+    b = keyed.withColumn("_blk", F.floor(F.col("t") / F.lit(width)).cast("long"))
+    local_prev = F.lag("t").over(Window.partitionBy("person_id", "_blk").orderBy("t", "side_rank"))
+    b = b.withColumn("_prev", local_prev)
+    last = b.groupBy("person_id", "_blk").agg(F.max("t").alias("_last"))
+    before = last.select("person_id", "_blk", F.lag("_last").over(
+        Window.partitionBy("person_id").orderBy("_blk")).alias("_blk_prev"))
+    b = b.join(before, ["person_id", "_blk"])
+    prev = F.coalesce(F.col("_prev"), F.col("_blk_prev"))
+    gap = F.when(prev.isNotNull() & ((F.col("t") - prev) > F.lit(timeout_us)), 1).otherwise(0)
+    flagged = b.withColumn("_gap", gap).drop("_prev", "_blk_prev", "_blk")
+    return (ordered_running_sum(flagged, ["person_id"], ["t", "side_rank"], F.col("t"), F.col("_gap"),
+                                out="segment", width=width)
+            .drop("_gap"))
+
+
 def timeout_join(gender: DataFrame, age: DataFrame, timeout_s: int = 30) -> DataFrame:
     """Pairs and rejects of the timeout join of the gender and age sides.
 
@@ -129,10 +156,7 @@ def timeout_join(gender: DataFrame, age: DataFrame, timeout_s: int = 30) -> Data
         "value", F.lit("null_key").alias("reason"))
     keyed = (tagged.where(F.col("person_id").isNotNull())
              .withColumn("t", F.unix_micros("event_time")).drop("event_time"))
-    w = Window.partitionBy("person_id").orderBy("t", "side_rank")
-    gap = (F.col("t") - F.lag("t").over(w)) > F.lit(timeout_s * 1_000_000)
-    seg = keyed.withColumn("segment", F.sum(F.coalesce(gap.cast("int"), F.lit(0))).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    seg = key_segments(keyed, timeout_s * 1_000_000)
     # Segments of one or two rows (most people) are decided by window functions; only
     # longer segments, whose pairing depends on the order of several rows, go to Python.
     in_seg = Window.partitionBy("person_id", "segment")

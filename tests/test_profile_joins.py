@@ -104,3 +104,26 @@ def test_merge_rankings_rejects_null_keys_and_negative_counts(spark):
     bad = spark.createDataFrame([("a", -1, 1)], "word string, count long, seq long")
     with pytest.raises(PySparkException):
         merge_rankings(bad, "word", "count", "seq").collect()
+
+
+def test_segments_do_not_depend_on_block_width(spark):
+    from eddy.operators.joins import key_segments
+
+    # One busy key with gaps around the timeout, and a quiet key; times in microseconds.
+    times = [0, 10, 40, 41, 100, 131, 131, 200, 229, 260, 1000]
+    rows = [(1, t * 1_000_000, i % 2) for i, t in enumerate(times)] + [(2, 5_000_000, 0)]
+    df = spark.createDataFrame(rows, "person_id long, t long, side_rank int")
+
+    def segs(width):
+        return sorted((r.person_id, r.t, r.side_rank, r.segment) for r in key_segments(df, 30_000_000, width).collect())
+    want = []
+    for key in (1, 2):
+        ts = sorted((t, s) for p, t, s in rows if p == key)
+        seg, prev = 0, None
+        for t, s in ts:
+            if prev is not None and t - prev > 30_000_000:
+                seg += 1
+            want.append((key, t, s, seg))
+            prev = t
+    for width in (7_000_000, 50_000_000, 10 ** 12):
+        assert segs(width) == sorted(want), width
