@@ -39,11 +39,10 @@ def assign_batches(messages: DataFrame, per_partition: int, partition_col: str =
 def message_deliveries(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per message with its fields and ``deliveries``, the number of rows that carried it.
 
-    Works on a table or on one micro-batch; replays are exact copies, so the
-    smallest copy stands for all of them.
+    Works on a table or on one micro-batch. Replays are exact copies, so
+    grouping on every column gives one group per message, as a hash
+    aggregate with partial aggregation.
     """
     key = key or MESSAGE_KEY
     values = [c for c in df.columns if c not in key]
-    first = F.min(F.struct(*[F.col(c) for c in values]))
-    return (df.groupBy(*key).agg(first.alias("_m"), F.count(F.lit(1)).alias("deliveries"))
-            .select(*key, *[F.col(f"_m.{c}").alias(c) for c in values], "deliveries"))
+    return df.groupBy(*key, *values).agg(F.count(F.lit(1)).alias("deliveries"))
