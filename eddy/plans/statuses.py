@@ -18,6 +18,7 @@ from eddy.operators.messages import assign_batches, distinct_messages
 from eddy.operators.ranking import top_n_per_group
 from eddy.operators.tap import source_partitions, tap
 from eddy.operators.windows import rolling_counts
+from eddy.session import materialize
 from eddy.sources.status import distinct_statuses, iso_timestamp, parse_status, status_records
 from eddy.sources.tables import read_table
 
@@ -152,7 +153,8 @@ def url_reach_from_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     links = s.select(F.explode(F.transform(F.coalesce(F.col("entities.urls"), F.array()),
                                            lambda u: F.coalesce(u["expanded_url"], u["url"]))).alias("url"),
                      F.col("screen_name").alias("user_name"))
-    links = links.where(F.col("url").isNotNull())
+    # The links feed three parts of the job; writing them once parses the feed once.
+    links = materialize(links.where(F.col("url").isNotNull()), "status_links")
     sharers = links.where(F.col("user_name").isNotNull())
     counts = reach_counts(sharers, read_table(spark, base_dir, "follows"))
     all_links = links.select("url").distinct()
