@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,18 +37,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names a shared folder and is used as is. Only
-    when it is unset (local runs and tests) is a fresh local folder made.
+    On a cluster the setting must name a folder that every executor sees; it
+    is used as is, and a cluster session without it is refused, since each
+    machine would write to its own disk. Only a local session (one machine)
+    gets a fresh temporary folder when the setting is missing.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="eddy-ckpt-")
+        current = local_checkpoint_dir(spark.sparkContext.master)
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
 
 
+def local_checkpoint_dir(master: str) -> str:
+    """A new temporary folder for a session on one machine; refuses any other master."""
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share: "
+                         f"master {master!r} spans machines, and a local folder would be read incompletely")
+    return tempfile.mkdtemp(prefix="eddy-ckpt-")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for a job's tables."""
     return os.path.join(ensure_checkpoint_dir(spark), name)
@@ -59,9 +70,11 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     Used where one intermediate result feeds several branches of a job: it is
     computed once, in one pass, and its lineage is cut, so a lost executor
     re-reads it instead of recomputing it from the raw input. Each call
-    writes a new folder.
+    writes a new folder, which is removed when the application ends.
     """
     spark = df.sparkSession
     path = os.path.join(work_dir(spark, "materialized"), f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
