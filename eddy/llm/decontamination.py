@@ -20,7 +20,7 @@ SPAN = 9
 MASKS = ((0, 1, 5, 7, 8), (0, 1, 2, 4, 7))
 # A leak is this many words, or the whole passage if shorter, of which this share agrees.
 WINDOW_WORDS, MIN_AGREEMENT = 30, 0.8
-# Benchmark hashes sent to every task at once (about 16 MB); a larger benchmark is searched for in parts.
+# Benchmark hashes sent to every task at once, with the items' words (about 50 MB); a larger benchmark is searched for in parts.
 MAX_BROADCAST_HASHES = 500_000
 
 
@@ -53,7 +53,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = (benchmark.select("item_id", split_words(F.col("text")).alias("item_words")).distinct()
              .select("item_id", "item_words", F.posexplode(seed_hashes(F.col("item_words"))).alias("item_seed", "seed")))
-    index = materialize(items, "benchmark-hashes")
+    items = items.withColumn("item_key", F.xxhash64("item_words"))
+    index = materialize(items.select("item_id", "item_key", "item_seed", "seed"), "benchmark-hashes")
+    texts = materialize(items.select(F.col("item_key").alias("text_of"), "item_words").distinct(), "benchmark-words")
     parts = max(1, -(-index.count() // MAX_BROADCAST_HASHES))
     # The hashes are a column of their own before they are exploded: exploding and joining then compile
     # to one loop over each text, which copies text and words only for hits. The outer form keeps Spark from
@@ -63,8 +65,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .select("doc_id", "text", "words", F.posexplode_outer("hashes").alias("doc_seed", "doc_hash")))
     found = None
     for part in range(parts):
-        seeds = index if parts == 1 else index.where(F.pmod("seed", F.lit(parts)) == part)
-        hits = _compared(hashed.join(F.broadcast(seeds), F.col("doc_hash") == F.col("seed")))
+        seeds, words = (df if parts == 1 else df.where(F.pmod(key, F.lit(parts)) == part)
+                        for df, key in ((index, "item_key"), (texts, "text_of")))
+        hits = hashed.join(F.broadcast(seeds), F.col("doc_hash") == F.col("seed"))
+        hits = _compared(hits.join(F.broadcast(words), F.col("item_key") == F.col("text_of")))
         found = hits if found is None else found.union(hits)
     return (found.groupBy("doc_id", "text_key", "item_id")
             .agg(F.max(F.struct("agreement", "position")).alias("best"))
