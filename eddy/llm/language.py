@@ -42,31 +42,55 @@ def vocabulary_pieces(path: str) -> list[str]:
     return sorted({WORD_START} | {p for p in pieces if p.removeprefix(WORD_START).isalpha()})
 
 
+class PieceTrie:
+    """The vocabulary as a tree of letters in sorted arrays, so that many words are looked up at once."""
+
+    def __init__(self, pieces: list[str]):
+        nodes, steps, self.size = {"": 0}, {}, len(pieces)
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                node = nodes.setdefault(piece[:end], len(nodes))
+                steps[nodes[piece[:end - 1]] << 21 | ord(piece[end - 1])] = node
+        self.steps = np.array(sorted(steps), np.int64)
+        self.nodes = np.array([steps[s] for s in sorted(steps)], np.int64)
+        self.piece = np.full(len(nodes), -1)
+        self.piece[[nodes[p] for p in pieces]] = np.arange(len(pieces))
+
+    def find(self, letters: np.ndarray, room: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per length, where in ``letters`` pieces begin and which; ``room`` is how many letters each position may use."""
+        at, node, length = np.arange(len(letters)), np.zeros(len(letters), np.int64), 0
+        while len(at) and len(self.steps):
+            wanted = node << 21 | letters[at + length]
+            place = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
+            known = self.steps[place] == wanted
+            at, node, length = at[known], self.nodes[place[known]], length + 1
+            whole = self.piece[node] >= 0
+            yield length, at[whole], self.piece[node[whole]]
+            more = room[at] > length
+            at, node = at[more], node[more]
+
+
 class Lattice:
     """Every vocabulary piece found in a list of words, ordered by where it ends."""
 
-    def __init__(self, words: list[str], index: dict[str, int], n_pieces: int):
-        """``index`` is that of ``LanguageModel``; number ``n_pieces`` stands for a letter outside the vocabulary."""
-        found: list[int] = []
-        self.size = len(words)
-        for w, word in enumerate(words):
-            word = WORD_START + word
-            for start in range(len(word)):
-                for end in range(start + 1, len(word) + 1):
-                    piece = index.get(word[start:end])
-                    if piece is None:
-                        if end == start + 1:
-                            found.append(((end * self.size + w) * 32 + start) << 20 | n_pieces)
-                        break
-                    if piece >= 0:
-                        found.append(((end * self.size + w) * 32 + start) << 20 | piece)
-                    elif end == start + 1:
-                        found.append(((end * self.size + w) * 32 + start) << 20 | n_pieces)
-        packed = np.sort(np.array(found, np.int64))
-        self.piece, self.start = packed & (1 << 20) - 1, packed >> 20 & 31
-        self.end, self.word = np.divmod(packed >> 25, max(self.size, 1))
-        self.length = int(self.end.max(initial=0))
+    def __init__(self, words: list[str], trie: PieceTrie):
+        """The number after the last piece stands for a letter that is no piece."""
         self.last = np.array([len(w) + 1 for w in words], np.int64)
+        letters = np.frombuffer("".join(WORD_START + w for w in words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        word = np.repeat(np.arange(len(words)), self.last)
+        start = np.arange(len(letters)) - np.repeat(np.cumsum(self.last) - self.last, self.last)
+        unknown = np.ones(len(letters), bool)
+        found = []
+        for length, at, piece in trie.find(letters, self.last[word] - start):
+            if length == 1:
+                unknown[at] = False
+            found.append((start[at] + length, word[at], start[at], piece))
+        at = np.flatnonzero(unknown)
+        found.append((start[at] + 1, word[at], start[at], np.full(len(at), trie.size)))
+        end, word, start, piece = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((word, end))
+        self.end, self.word, self.start, self.piece = end[order], word[order], start[order], piece[order]
+        self.size, self.length = len(words), int(self.end.max(initial=0))
 
     def _steps(self, order: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
         bounds = np.searchsorted(at[order], np.arange(self.length + 2))
@@ -99,18 +123,15 @@ class Lattice:
 
 @dataclass
 class LanguageModel:
-    """``probs[piece, language]``; its last row is the chance of a letter outside the vocabulary.
-
-    ``index`` numbers the pieces and holds -1 for strings that only begin one.
-    """
+    """``probs[piece, language]``; its last row is the chance of a letter outside the vocabulary."""
 
     languages: list[str]
-    index: dict[str, int]
+    trie: PieceTrie
     probs: np.ndarray
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word (at most ``PART_LENGTH`` letters) in each language."""
-        lattice = Lattice(words, self.index, len(self.probs) - 1)
+        lattice = Lattice(words, self.trie)
         return np.log(lattice.forward(self.probs)[np.arange(len(words)), lattice.last])
 
 
@@ -123,11 +144,11 @@ def train(counts: dict[str, Counter], pieces: list[str], rounds: int = 6, smooth
     languages = sorted(counts)
     words = sorted({w for c in counts.values() for w in c})
     weights = np.array([[counts[lang][w] for lang in languages] for w in words], float).reshape(-1, len(languages))
-    index = {p[:i]: -1 for p in pieces for i in range(1, len(p))} | {p: i for i, p in enumerate(pieces)}
+    trie = PieceTrie(pieces)
     # Short pieces start out likelier, as they occur more often.
     start = np.array([10.0 ** -len(p) for p in pieces] + [1e-6])
     probs = np.repeat((start / start.sum())[:, None], len(languages), axis=1)
-    lattice = Lattice(words, index, len(pieces))
+    lattice = Lattice(words, trie)
     for _ in range(rounds if words else 0):
         forward, backward = lattice.forward(probs), lattice.backward(probs)
         whole = forward[np.arange(len(words)), lattice.last]
@@ -138,7 +159,7 @@ def train(counts: dict[str, Counter], pieces: list[str], rounds: int = 6, smooth
             expected[:, lang] = np.bincount(lattice.piece, share[:, lang], len(probs))
         expected += smoothing
         probs = expected / expected.sum(axis=0)
-    return LanguageModel(languages, index, probs)
+    return LanguageModel(languages, trie, probs)
 
 
 def training_counts(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS, max_words: int = TRAINING_WORDS) -> dict[str, Counter]:
@@ -185,7 +206,10 @@ class TextScorer:
 
     def _scores(self, words: list[str]) -> np.ndarray:
         """Scores of at most ``MEMORY_WORDS`` different words."""
-        new = [w for w in words if w not in self.rows]
+        rows = list(map(self.rows.get, words))
+        if None not in rows:
+            return self.scores[rows]
+        new = [w for w, row in zip(words, rows) if row is None]
         if len(self.rows) + len(new) > MEMORY_WORDS:
             self.rows, new = {}, words
         if new:
