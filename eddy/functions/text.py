@@ -29,7 +29,7 @@ def split_drop_trailing(c) -> Column:
     An empty string gives one empty token; a string of spaces gives none.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, " +$", "")
+    stripped = F.regexp_replace(c, r" +\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))

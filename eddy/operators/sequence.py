@@ -30,13 +30,6 @@ def block_width(df: DataFrame, order_value: Column, target_rows: int = TARGET_BL
     return max(1, span * target_rows // int(row["n"]))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def _running(df: DataFrame, keys: Sequence[str], order_cols: Sequence, order_value: Column,
              value: Column | None, out: str, width: int | None, target_rows: int) -> DataFrame:
     keys = list(keys)

@@ -12,43 +12,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_USER = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("screen_name", T.StringType()),
-])
-
-# The status fields the jobs use. ``text`` is read as a variant so that its
-# JSON type can be checked: only a JSON string is a status text.
-STATUS_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("text", T.VariantType()),
-    T.StructField("created_at", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("user", _USER),
-    T.StructField("in_reply_to_status_id", T.LongType()),
-    T.StructField("in_reply_to_user_id", T.LongType()),
-    T.StructField("retweeted_status", T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("user", T.StructType([T.StructField("id", T.LongType())])),
-    ])),
-    T.StructField("place", T.StructType([
-        T.StructField("country_code", T.StringType()),
-        T.StructField("full_name", T.StringType()),
-    ])),
-    T.StructField("entities", T.StructType([
-        T.StructField("hashtags", T.ArrayType(T.StructType([T.StructField("text", T.StringType())]))),
-        T.StructField("urls", T.ArrayType(T.StructType([
-            T.StructField("url", T.StringType()),
-            T.StructField("expanded_url", T.StringType()),
-        ]))),
-        T.StructField("user_mentions", T.ArrayType(T.StructType([T.StructField("id", T.LongType())]))),
-    ])),
-    T.StructField("lang", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
+# The top-level fields the jobs use. Each is read as a variant, so a field of an
+# unexpected type is null on its own instead of making the whole message unreadable.
+FIELDS = ("id", "text", "created_at", "source", "user", "in_reply_to_status_id", "in_reply_to_user_id",
+          "retweeted_status", "place", "entities", "lang")
+STATUS_SCHEMA = T.StructType([T.StructField(name, T.VariantType()) for name in FIELDS]
+                             + [T.StructField("_corrupt", T.StringType())])
+_JSON_TYPES = {"bigint": "BIGINT", "string": "STRING"}
+
+
+def typed_field(value: Column, path: str, kind: str) -> Column:
+    """The field at ``path`` if its JSON type is ``kind`` (``bigint`` or ``string``), else null; nothing is converted."""
+    field = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(field) == _JSON_TYPES[kind], F.try_variant_get(value, path, kind))
+
+
+def _records(value: Column, path: str, **fields: str) -> Column:
+    """An array of objects at ``path`` as structs of typed fields; null if it is not an array."""
+    return F.transform(F.try_variant_get(value, path, "array<variant>"),
+                       lambda x: F.when(x.isNotNull(), F.struct(*[typed_field(x, f"$.{n}", k).alias(n) for n, k in fields.items()])))
+
+
+def _object(value: Column, path: str, *fields: Column) -> Column:
+    """A struct of ``fields``, or null where ``path`` holds no JSON object."""
+    return F.when(F.schema_of_variant(F.try_variant_get(value, path, "variant")).startswith("OBJECT"), F.struct(*fields))
+
+
+def _typed_status(s: Column) -> Column:
+    """The parsed message with typed fields."""
+    user, again, place, entities = s["user"], s["retweeted_status"], s["place"], s["entities"]
+    return F.struct(
+        typed_field(s["id"], "$", "bigint").alias("id"),
+        *[typed_field(s[name], "$", "string").alias(name) for name in ("text", "created_at", "source", "lang")],
+        _object(user, "$", typed_field(user, "$.id", "bigint").alias("id"),
+                typed_field(user, "$.screen_name", "string").alias("screen_name")).alias("user"),
+        *[typed_field(s[name], "$", "bigint").alias(name) for name in ("in_reply_to_status_id", "in_reply_to_user_id")],
+        _object(again, "$", typed_field(again, "$.id", "bigint").alias("id"),
+                _object(again, "$.user", typed_field(again, "$.user.id", "bigint").alias("id")).alias("user")).alias("retweeted_status"),
+        _object(place, "$", *[typed_field(place, f"$.{name}", "string").alias(name) for name in ("country_code", "full_name")]).alias("place"),
+        _object(entities, "$", _records(entities, "$.hashtags", text="string").alias("hashtags"),
+                _records(entities, "$.urls", url="string", expanded_url="string").alias("urls"),
+                _records(entities, "$.user_mentions", id="bigint").alias("user_mentions")).alias("entities"))
+
 
 # ISO-8601 date-time with a zone, e.g. 2026-03-02T01:59:32.958Z.
-ISO_8601_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+ISO_8601_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})\z"
 
 
 def iso_timestamp(c: Column) -> Column:
@@ -62,21 +70,21 @@ def parse_status(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``corrupt`` holds the raw value when it is null or not a JSON object.
     """
     value = F.col(value_col)
-    parsed = F.from_json(value, STATUS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    parsed = F.from_json(value, STATUS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+                                                "allowSingleQuotes": "false"})
     # The parse is produced by a one-element generator: a filter on parsed
     # fields then stays above it instead of being pushed down with the
     # parse inlined into every reference, so each value is parsed once.
-    out = df.select("*", F.explode(F.array(parsed)).alias("s"))
-    bad = value.isNull() | F.col("s._corrupt").isNotNull()
+    out = df.select("*", F.explode(F.array(parsed)).alias("_read"))
+    bad = value.isNull() | ~value.rlike(r"\A\s*\{") | F.col("_read._corrupt").isNotNull()
     # A corrupt value keeps no partially parsed fields.
-    out = out.withColumn("_bad", bad).withColumn("s", F.when(~F.col("_bad"), F.col("s")))
-    bad = F.col("_bad")
-    text_ok = F.expr("schema_of_variant(s.text)") == F.lit("STRING")
+    out = (out.withColumn("_bad", bad)
+           .select(*df.columns, "_bad", F.explode(F.array(F.when(~F.col("_bad"), _typed_status(F.col("_read"))))).alias("s")))
     return (out
-            .withColumn("corrupt", F.when(bad, value))
-            .withColumn("text", F.when(~bad & text_ok, F.expr("variant_get(s.text, '$', 'string')")))
-            .withColumn("status_id", F.when(~bad, F.col("s.id")))
-            .withColumn("is_status", ~bad & F.col("status_id").isNotNull() & F.col("text").isNotNull())
+            .withColumn("corrupt", F.when(F.col("_bad"), value))
+            .withColumn("text", F.col("s.text"))
+            .withColumn("status_id", F.col("s.id"))
+            .withColumn("is_status", ~F.col("_bad") & F.col("status_id").isNotNull() & F.col("text").isNotNull())
             .drop("_bad"))
 
 

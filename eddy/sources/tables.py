@@ -11,24 +11,6 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A small table stored as one row group is read by a single task, which
-    would then do all of its parsing and tokenising alone. A large input
-    already arrives in many splits and is returned unchanged, so this never
-    adds a shuffle at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one table; ``spread`` spreads a single-split scan (see ``spread_small_scan``).
-
-    Column pruning and filters reach the scan through Catalyst.
-    """
-    df = spark.read.parquet(table_path(base_dir, name))
-    return spread_small_scan(df) if spread else df
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one table; column pruning and filters reach the scan through Catalyst."""
+    return spark.read.parquet(table_path(base_dir, name))

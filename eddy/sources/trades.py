@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
-DATE_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DATE_SHAPE = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # A decimal number as a string, optionally signed, with an optional exponent.
-DOUBLE_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_SHAPE = r"^[+-]?\d+$"
+DOUBLE_SHAPE = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER_SHAPE = r"\A[+-]?\d+\z"
 
 
 def classify_trade_lines(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Session helpers: written intermediates and spreading of single-split scans."""
+"""Session helpers: the shared folder and written intermediates."""
 
 import os
 
-from eddy.session import ensure_checkpoint_dir, materialize
-from eddy.sources.tables import read_table, spread_small_scan
+import pytest
+
+from eddy.session import ensure_checkpoint_dir, local_checkpoint_dir, materialize
 
 
 def test_materialize_writes_under_the_checkpoint_folder(spark):
@@ -15,11 +16,9 @@ def test_materialize_writes_under_the_checkpoint_folder(spark):
     assert materialize(df, "probe").inputFiles() != files
 
 
-def test_spread_small_scan_only_touches_single_split_inputs(spark, data_root):
-    path = os.path.join(data_root, "odd")
-    small = read_table(spark, path, "word_events")
-    spread = spread_small_scan(small, 4)
-    assert spread.rdd.getNumPartitions() >= 4
-    assert sorted(map(tuple, spread.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
-    many = spark.range(0, 100, 1, 8)
-    assert spread_small_scan(many, 4) is many
+def test_a_cluster_session_needs_a_shared_folder():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        local_checkpoint_dir("spark://host:7077")
+    with pytest.raises(ValueError):
+        local_checkpoint_dir("local-cluster[2,1,1024]")
+    assert os.path.isdir(local_checkpoint_dir("local[4]"))
