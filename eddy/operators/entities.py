@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def _one(kind: str, name: Column) -> Column:
     return F.array(F.struct(F.lit(kind).alias("type"), name.cast("string").alias("name")))
 
