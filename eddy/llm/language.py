@@ -30,7 +30,8 @@ PART_LENGTH = 24
 MEMORY_WORDS = 500_000
 WORD_START = "▁"
 
-_words = re.compile(r"[^\W\d_]+").findall
+# Words of letters, long ones in parts.
+_words = re.compile(rf"[^\W\d_]{{1,{PART_LENGTH}}}").findall
 
 
 def vocabulary_pieces(path: str) -> list[str]:
@@ -185,18 +186,6 @@ def training_counts(labelled: DataFrame, texts_per_language: int = TRAINING_TEXT
     return counts
 
 
-def word_counts(text: str | None) -> Counter:
-    """Counts of a text's lower-cased words of letters, long ones in parts."""
-    counts = Counter(_words(text.lower())) if text else Counter()
-    if counts and max(map(len, counts)) > PART_LENGTH:
-        cut: Counter = Counter()
-        for word, n in counts.items():
-            for part in parts(word):
-                cut[part] += n
-        return cut
-    return counts
-
-
 class TextScorer:
     """Scores texts with a model, remembering the scores of up to ``MEMORY_WORDS`` words."""
 
@@ -226,18 +215,21 @@ class TextScorer:
         Without that bound every text of some length would score 1, and a
         mixed text could not be told from a pure one.
         """
-        counted = [word_counts(t) for t in texts]
-        for step in range(0, len(words := list(dict.fromkeys(w for c in counted for w in c))), MEMORY_WORDS // 2):
-            self._scores(words[step:step + MEMORY_WORDS // 2])
-        for counts in counted:
-            if not counts or not self.model.languages:
+        words = [_words(t.lower()) if t else [] for t in texts]
+        sizes = np.array([len(w) for w in words], np.int64)
+        # Each distinct word is looked up once for all texts.
+        number, distinct = pd.factorize(np.array([w for found in words for w in found], object))
+        scores = np.zeros((len(distinct), len(self.model.languages)))
+        for step in range(0, len(distinct), MEMORY_WORDS // 2):
+            scores[step:step + MEMORY_WORDS // 2] = self._scores(distinct[step:step + MEMORY_WORDS // 2].tolist())
+        totals, filled = np.zeros((len(texts), len(self.model.languages))), np.flatnonzero(sizes)
+        for language in range(len(self.model.languages) if len(filled) else 0):
+            totals[filled, language] = np.add.reduceat(scores[number, language], (np.cumsum(sizes) - sizes)[filled])
+        for total, size in zip(totals, sizes):
+            if not size or not self.model.languages:
                 yield UNDETERMINED, 0.0
                 continue
-            total, items = np.zeros(len(self.model.languages)), list(counts)
-            for step in range(0, len(items), MEMORY_WORDS // 2):
-                block = items[step:step + MEMORY_WORDS // 2]
-                total += np.fromiter((counts[w] for w in block), float, len(block)) @ self._scores(block)
-            total *= min(1.0, evidence_words / sum(counts.values()))
+            total = total * min(1.0, evidence_words / size)
             chance = np.exp(total - total.max())
             best = int(chance.argmax())
             yield self.model.languages[best], float(chance[best] / chance.sum())
