@@ -21,7 +21,11 @@ BATCH_BLOCK = 1 << 16
 
 def batch_totals(batched: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Rows per batch and the running total after it: batch_id, batch_count, total."""
-    per_batch = batched.groupBy(batch_col).agg(F.count(F.lit(1)).alias("batch_count"))
+    return batch_totals_of(batched.groupBy(batch_col).agg(F.count(F.lit(1)).alias("batch_count")), batch_col)
+
+
+def batch_totals_of(per_batch: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Add the running ``total`` to one row per batch with its ``batch_count``."""
     return ordered_running_sum(per_batch, [], [batch_col], F.col(batch_col), F.col("batch_count"),
                                out="total", width=BATCH_BLOCK)
 

@@ -3,8 +3,8 @@
 Windows are half-open, ``[end - length, end)``, with ends on multiples of the
 slide since the Unix epoch. Batch forms count each slot once and then spread
 the slot counts to the windows that cover it, so a row is shuffled once
-whatever the length/slide ratio; streaming forms use ``window()`` with a
-watermark (see ``eddy.streaming``).
+whatever the length/slide ratio; streaming forms store the slot counts of each
+batch (see ``eddy.streaming``).
 """
 
 from __future__ import annotations

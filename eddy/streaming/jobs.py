@@ -7,10 +7,15 @@ committed batch and a retried batch replaces its own output. The per-batch
 logic is the same DataFrame code the batch jobs use.
 
 * ``ingest_words``: every message of the word stream once, with deliveries.
-* ``dedup_statuses``: first arrival of each status id, state bounded by a watermark.
-* ``trending_hashtags``: top hashtags of each closed sliding window of creation time.
-* ``rolling_top_words``: top words of each closed sliding window of event time.
+* ``dedup_statuses``: first arrival of each status id.
+* ``trending_hashtags``: top hashtags of each sliding window of creation time.
+* ``rolling_top_words``: top words of each sliding window of event time.
+* ``count_words``: all-time word counts, with the running total and histogram they give.
+* ``sum_trade_volumes``: all-time shares traded per symbol.
 * ``status_sketch``: Count-Min cells of status words, one delta per batch.
+
+No row is dropped for being late, and none counts twice for being sent again:
+each batch stores the keys it brought, and the next ones leave out those rows.
 """
 
 from __future__ import annotations
@@ -21,11 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.text import normalize, split_whitespace
 from eddy.operators import sketches
-from eddy.operators.messages import MESSAGE_KEY, message_deliveries
+from eddy.operators.incremental import batch_totals_of, count_histogram
+from eddy.operators.messages import MESSAGE_KEY, distinct_messages, message_deliveries
 from eddy.operators.ranking import top_n_per_group
-from eddy.sources.status import status_records
+from eddy.operators.windows import MICROS, check_window, rolling_counts, slot_counts
+from eddy.sources.status import distinct_statuses, earliest_per_key
 from eddy.sources.stop_words import clean_stop_words
-from eddy.streaming.batch_table import read_batches, sum_by_key, write_batch
+from eddy.sources.trades import parse_trades
+from eddy.streaming.batch_table import BATCH_COL, read_batches, sum_by_key, write_batch
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,9 +44,9 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _start(df: DataFrame, checkpoint: str, each_batch, mode: str = "append",
+def _start(df: DataFrame, checkpoint: str, each_batch,
            available_now: bool = True, every: str = "1 minute") -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = (df.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(each_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
@@ -65,52 +73,125 @@ def landed_messages(spark: SparkSession, table: str) -> DataFrame:
     return merged.select(*MESSAGE_KEY, "event_time", "ingest_time", "word", "deliveries")
 
 
-def dedup_statuses(spark: SparkSession, source: str, table: str, checkpoint: str, delay: str = "1 hour",
-                   available_now: bool = True) -> StreamingQuery:
-    """Write the first arrival of every status id; ids are remembered for ``delay`` of arrival time."""
-    first = (status_records(file_stream(spark, source)).withWatermark("received_at", delay)
-             .dropDuplicatesWithinWatermark(["status_id"])
-             .select("status_id", "partition", "offset", "received_at", "value"))
-    return _start(first, checkpoint, lambda b, i: write_batch(b, i, table), available_now=available_now)
+def unseen(rows: DataFrame, key: list[str], batch_id: int, seen: str) -> DataFrame:
+    """The ``rows`` of a batch (one per ``key``) whose key no earlier batch brought; ``seen`` is the table of keys.
 
+    Only the keys are stored and compared, and a retried batch compares with
+    the batches before it alone, so it finds the same rows again.
+    """
+    write_batch(rows.select(*key), batch_id, seen)
+    return rows.join(read_batches(rows.sparkSession, seen, before=batch_id).select(*key), key, "left_anti")
 
-def trending_hashtags(spark: SparkSession, source: str, table: str, checkpoint: str, length: str = "1 hour",
-                      slide: str = "10 minutes", n: int = 10, delay: str = "2 hours",
-                      available_now: bool = True) -> StreamingQuery:
-    """Rank hashtags by statuses in each sliding window of creation time once the watermark closes it."""
-    s = (status_records(file_stream(spark, source)).where(F.col("created_at").isNotNull())
-         .withWatermark("created_at", delay).dropDuplicatesWithinWatermark(["status_id"]))
-    tags = s.select("created_at", F.explode(F.array_distinct(F.filter(
-        F.transform(F.coalesce(F.col("entities.hashtags"), F.array()), lambda h: F.lower(h["text"])),
-        lambda t: t.isNotNull()))).alias("hashtag"))
-    counts = (tags.groupBy(F.window("created_at", length, slide).alias("w"), "hashtag")
-              .agg(F.count(F.lit(1)).alias("statuses")))
 
+def dedup_statuses(spark: SparkSession, source: str, table: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Write the first arrival of every status id in each batch; ``first_arrivals`` merges the batches."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.col("w.end").alias("window_end"), "hashtag", "statuses")
-        write_batch(top_n_per_group(closed, ["window_end"], "hashtag", "statuses", n), batch_id, table)
+        first = distinct_statuses(batch).select("status_id", "received_at", "partition", "offset", "value")
+        write_batch(first, batch_id, table)
+
+    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+
+
+def first_arrivals(spark: SparkSession, table: str) -> DataFrame:
+    """One row per status id: its earliest arrival in any batch, however late that batch came."""
+    return earliest_per_key(read_batches(spark, table).drop(BATCH_COL), "status_id", ["received_at", "partition", "offset"])
+
+
+def _rank_touched_windows(spark: SparkSession, table: str, batch_id: int, key: str, count: str,
+                          length_s: int, slide_s: int, n: int) -> None:
+    """Rank every window that has a slot of this batch again, from the slot counts of all batches."""
+    slots = read_batches(spark, f"{table}/slots", before=batch_id + 1)
+    touched = slots.where(F.col(BATCH_COL) == batch_id).select("slot_start").distinct()
+    windows = rolling_counts(touched, "slot_start", [], length_s, slide_s).select("window_end")
+    others = check_window(length_s, slide_s) - 1
+    near = touched.select(F.explode(F.transform(F.sequence(F.lit(-others), F.lit(others)), lambda i: F.timestamp_micros(
+        F.unix_micros("slot_start") + i * F.lit(slide_s * MICROS).cast("long")))).alias("slot_start")).distinct()
+    counts = (rolling_counts(slots.join(near, "slot_start", "left_semi"), "slot_start", [key], length_s, slide_s,
+                             weights={"rows": F.col("count")})
+              .join(windows, "window_end", "left_semi")
+              .select("window_start", "window_end", key, F.col("rows").cast("long").alias(count)))
+    write_batch(top_n_per_group(counts, ["window_end"], key, count, n), batch_id, f"{table}/ranks")
 
-    return _start(counts, checkpoint, each, available_now=available_now)
 
+def current_ranks(spark: SparkSession, table: str) -> DataFrame:
+    """The newest ranking of every window that ``trending_hashtags`` or ``rolling_top_words`` wrote."""
+    ranks = read_batches(spark, f"{table}/ranks")
+    newest = ranks.groupBy("window_end").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return ranks.join(newest, ["window_end", BATCH_COL], "left_semi").drop(BATCH_COL)
 
-def rolling_top_words(spark: SparkSession, source: str, table: str, checkpoint: str, length: str = "9 seconds",
-                      slide: str = "3 seconds", n: int = 5, delay: str = "60 seconds",
+
+def trending_hashtags(spark: SparkSession, source: str, table: str, checkpoint: str, length_s: int = 3600,
+                      slide_s: int = 600, n: int = 10, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Rank words in each closed sliding window of event time; replays of a message count once."""
-    w = (file_stream(spark, source).withWatermark("event_time", delay)
-         .dropDuplicatesWithinWatermark(MESSAGE_KEY).where(F.col("word").isNotNull()))
-    counts = w.groupBy(F.window("event_time", length, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    """Rank hashtags by statuses in each sliding window of creation time; a late status ranks its windows again."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        s = unseen(distinct_statuses(batch), ["status_id"], batch_id, f"{table}/seen").where("created_at is not null")
+        tags = s.select("created_at", F.explode(F.array_distinct(F.filter(
+            F.transform(F.coalesce(F.col("entities.hashtags"), F.array()), lambda h: F.lower(h["text"])),
+            lambda t: t.isNotNull()))).alias("hashtag"))
+        write_batch(slot_counts(tags, "created_at", ["hashtag"], slide_s), batch_id, f"{table}/slots")
+        _rank_touched_windows(spark, table, batch_id, "hashtag", "statuses", length_s, slide_s, n)
+
+    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+
 
+def rolling_top_words(spark: SparkSession, source: str, table: str, checkpoint: str, length_s: int = 9,
+                      slide_s: int = 3, n: int = 5, max_files_per_trigger: int | None = None,
+                      available_now: bool = True) -> StreamingQuery:
+    """Rank words in each sliding window of event time; a late word ranks its windows again."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                              "word", "count")
-        write_batch(top_n_per_group(closed, ["window_end"], "word", "count", n), batch_id, table)
+        w = unseen(distinct_messages(batch), MESSAGE_KEY, batch_id, f"{table}/seen").where("word is not null")
+        write_batch(slot_counts(w, "event_time", ["word"], slide_s), batch_id, f"{table}/slots")
+        _rank_touched_windows(spark, table, batch_id, "word", "count", length_s, slide_s, n)
+
+    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+
+
+def count_words(spark: SparkSession, source: str, table: str, checkpoint: str,
+                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Add the words of each batch of messages to all-time counts; messages without a word count under null."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        w = unseen(distinct_messages(batch), MESSAGE_KEY, batch_id, f"{table}/seen")
+        write_batch(w.groupBy("word").agg(F.count(F.lit(1)).alias("count")), batch_id, f"{table}/counts")
+
+    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+
+
+def stored_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    """All-time count per word as of the last batch."""
+    return sum_by_key(read_batches(spark, f"{table}/counts").where("word is not null"), ["word"], ["count"])
+
+
+def stored_message_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Messages of every batch and the running total after it: batch_id, batch_count, total."""
+    per_batch = read_batches(spark, f"{table}/counts").groupBy(BATCH_COL).agg(F.sum("count").alias("batch_count"))
+    return batch_totals_of(per_batch)
+
+
+def stored_word_histogram(spark: SparkSession, table: str, bucket_size: int = 10) -> DataFrame:
+    """How many words have an all-time count in each bucket, as of the last batch."""
+    return count_histogram(stored_word_counts(spark, table), "count", bucket_size)
+
+
+def sum_trade_volumes(spark: SparkSession, source: str, table: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Add the shares of each batch of trade lines to all-time volumes; a line sent again counts once."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        trades = unseen(parse_trades(batch), ["file_name", "line_no"], batch_id, f"{table}/seen")
+        volumes = trades.groupBy(F.lower("symbol").alias("symbol")).agg(F.sum("shares").alias("volume"))
+        write_batch(volumes, batch_id, f"{table}/volumes")
+
+    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+
 
-    return _start(counts, checkpoint, each, available_now=available_now)
+def stored_volumes(spark: SparkSession, table: str) -> DataFrame:
+    """All-time shares traded per lower-cased symbol as of the last batch."""
+    return sum_by_key(read_batches(spark, f"{table}/volumes"), ["symbol"], ["volume"])
 
 
 def status_sketch(spark: SparkSession, source: str, stop_words: DataFrame, table: str, checkpoint: str,
-                  spec: sketches.CountMinSpec, delay: str = "1 hour", min_length: int = 3,
+                  spec: sketches.CountMinSpec, min_length: int = 3, max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Add each batch's status words to a Count-Min sketch kept as per-batch cell deltas.
 
@@ -118,21 +199,20 @@ def status_sketch(spark: SparkSession, source: str, stop_words: DataFrame, table
     rewrites its own delta, so the sketch (``read_sketch``) never counts it twice.
     """
     stop = clean_stop_words(stop_words)
-    s = (status_records(file_stream(spark, source)).withWatermark("received_at", delay)
-         .dropDuplicatesWithinWatermark(["status_id"]))
-    items = (s.select(F.explode(split_whitespace(F.col("text"))).alias("token"))
-             .select(normalize("token").alias("word")).where(F.length("word") >= min_length)
-             .join(stop, "word", "left_anti"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(sketches.build(batch, "word", spec).where(F.col("count") > 0), batch_id, table)
+        s = unseen(distinct_statuses(batch), ["status_id"], batch_id, f"{table}/seen")
+        items = (s.select(F.explode(split_whitespace(F.col("text"))).alias("token"))
+                 .select(normalize("token").alias("word")).where(F.length("word") >= min_length)
+                 .join(stop, "word", "left_anti"))
+        write_batch(sketches.build(items, "word", spec).where(F.col("count") > 0), batch_id, f"{table}/cells")
 
-    return _start(items, checkpoint, each, available_now=available_now)
+    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
 def read_sketch(spark: SparkSession, table: str, spec: sketches.CountMinSpec) -> DataFrame:
     """The sketch as of the last committed batch: every cell, zeros included."""
-    deltas = sum_by_key(read_batches(spark, table), ["row", "bucket"], ["count"])
+    deltas = sum_by_key(read_batches(spark, f"{table}/cells"), ["row", "bucket"], ["count"])
     grid = spark.range(0, spec.cells, 1, 1).select((F.col("id") / spec.width).cast("int").alias("row"),
                                                    (F.col("id") % spec.width).cast("int").alias("bucket"))
     return (grid.join(deltas, ["row", "bucket"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eddy.plans import heavy_hitters as hh
 from eddy.plans import statuses as st
+from eddy.plans import trades as tr
 from eddy.plans import words as wd
 from eddy.sources.tables import read_table
 from eddy.streaming import batch_table, jobs
@@ -73,8 +74,7 @@ def test_status_sketch_stream_equals_batch(spark, odd, tmp_path):
     _split(os.path.join(odd, "status_feed.parquet"), feed, "received_at", 3)
     out, ckpt = str(tmp_path / "cells"), str(tmp_path / "ckpt")
     stop = read_table(spark, odd, "stop_words")
-    # The delay covers the whole feed, so a status resent at any time counts once, as in the batch job.
-    jobs.status_sketch(spark, feed, stop, out, ckpt, hh.STATUS_SKETCH, delay="3650 days").awaitTermination()
+    jobs.status_sketch(spark, feed, stop, out, ckpt, hh.STATUS_SKETCH, max_files_per_trigger=1).awaitTermination()
     got = jobs.read_sketch(spark, out, hh.STATUS_SKETCH)
     assert _rows(got, ["row", "bucket", "count"]) == _rows(hh.cms_build(spark, odd), ["row", "bucket", "count"])
 
@@ -83,37 +83,59 @@ def test_dedup_stream_keeps_first_arrivals(spark, odd, tmp_path):
     feed = str(tmp_path / "feed")
     _split(os.path.join(odd, "status_feed.parquet"), feed, "received_at", 4)
     out, ckpt = str(tmp_path / "first"), str(tmp_path / "ckpt")
-    jobs.dedup_statuses(spark, feed, out, ckpt, delay="3650 days").awaitTermination()
-    got = batch_table.read_batches(spark, out)
-    assert got.count() == got.select("status_id").distinct().count()
-    want = st.status_first_arrivals(spark, odd)
-    assert _rows(got, ["status_id"]) == _rows(want, ["status_id"])
+    jobs.dedup_statuses(spark, feed, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    cols = ["status_id", "partition", "offset", "received_at"]
+    assert _rows(jobs.first_arrivals(spark, out), cols) == _rows(st.status_first_arrivals(spark, odd), cols)
 
 
-def test_trending_hashtags_stream_matches_batch_on_closed_windows(spark, odd, tmp_path):
+def test_trending_hashtags_stream_equals_batch(spark, odd, tmp_path):
     feed = str(tmp_path / "feed")
     _split(os.path.join(odd, "status_feed.parquet"), feed, "received_at", 3)
-    out, ckpt = str(tmp_path / "ranks"), str(tmp_path / "ckpt")
-    # One micro-batch takes all files, so no row is behind the watermark; windows a day
-    # before the newest status are closed and ranked.
-    jobs.trending_hashtags(spark, feed, out, ckpt, delay="1 day").awaitTermination()
+    out, ckpt = str(tmp_path / "tags"), str(tmp_path / "ckpt")
+    jobs.trending_hashtags(spark, feed, out, ckpt, max_files_per_trigger=1).awaitTermination()
     cols = ["window_end", "rank", "hashtag", "statuses"]
-    got = _rows(batch_table.read_batches(spark, out), cols)
-    want = set(_rows(st.trending_hashtags(spark, odd), cols))
-    assert got and set(got) <= want and len(got) == len(set(got))
-    closed = {r[0] for r in got}
-    assert {r for r in want if r[0] in closed} == set(got)
-    jobs.trending_hashtags(spark, feed, out, ckpt, delay="1 day").awaitTermination()
-    assert _rows(batch_table.read_batches(spark, out), cols) == got
+    assert _rows(jobs.current_ranks(spark, out), cols) == _rows(st.trending_hashtags(spark, odd), cols)
 
 
-def test_rolling_top_words_stream_matches_batch_on_closed_windows(spark, odd, tmp_path):
+def test_rolling_top_words_stream_counts_late_and_resent_words(spark, odd, tmp_path):
     feed = str(tmp_path / "feed")
-    _split(os.path.join(odd, "word_events.parquet"), feed, "ingest_time", 3)
-    out, ckpt = str(tmp_path / "ranks"), str(tmp_path / "ckpt")
-    jobs.rolling_top_words(spark, feed, out, ckpt).awaitTermination()
-    cols = ["window_end", "rank", "word", "count"]
-    got = _rows(batch_table.read_batches(spark, out), cols)
-    want = set(_rows(wd.rolling_top_words(spark, odd), cols))
-    closed = {r[0] for r in got}
-    assert got and {r for r in want if r[0] in closed} == set(got)
+    table = _split(os.path.join(odd, "word_events.parquet"), feed, "ingest_time", 3)
+    # The oldest events arrive last, long after their windows, together with messages sent before.
+    late = table.sort_by("event_time").slice(0, 40)
+    pq.write_table(late, os.path.join(feed, "part-900.parquet"))
+    out, ckpt = str(tmp_path / "words"), str(tmp_path / "ckpt")
+    jobs.rolling_top_words(spark, feed, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    cols = ["window_start", "window_end", "rank", "word", "count"]
+    assert _rows(jobs.current_ranks(spark, out), cols) == _rows(wd.rolling_top_words(spark, odd), cols)
+
+
+def test_a_late_word_is_ranked(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "words")
+    # Made-up messages: the last file brings a word an hour after its window.
+    for offset, (time, word) in enumerate([("10:00:01", "a"), ("11:00:01", "b"), ("10:00:02", "c"), ("10:00:02", "c")]):
+        row = spark.sql(f"select 0 as partition, {offset}L as offset, timestamp'2026-03-02 {time}' as event_time, '{word}' as word")
+        row.coalesce(1).write.mode("append").parquet(feed)
+    jobs.rolling_top_words(spark, feed, out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    ranks = jobs.current_ranks(spark, out).where("window_end = timestamp'2026-03-02 10:00:03'")
+    assert _rows(ranks, ["rank", "word", "count"]) == [(1, "c", 2), (2, "a", 1)]
+
+
+def test_stored_counts_equal_batch_after_a_restart(spark, odd, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    table = _split(os.path.join(odd, "word_events.parquet"), feed, "ingest_time", 2)
+    jobs.count_words(spark, feed, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    pq.write_table(table.slice(0, 30), os.path.join(feed, "part-900.parquet"))
+    jobs.count_words(spark, feed, out, ckpt).awaitTermination()
+    words = wd.counted_words(spark, odd).groupBy("word").count()
+    assert _rows(jobs.stored_word_counts(spark, out), ["word", "count"]) == _rows(words, ["word", "count"])
+    cols = ["bucket", "bucket_low", "words"]
+    assert _rows(jobs.stored_word_histogram(spark, out), cols) == _rows(wd.word_count_histogram(spark, odd), cols)
+    assert jobs.stored_message_totals(spark, out).agg(F.max("total")).first()[0] == wd.words(spark, odd).count()
+
+
+def test_stored_volumes_equal_batch(spark, odd, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "volumes")
+    _split(os.path.join(odd, "trade_lines.parquet"), feed, "line_no", 3)
+    jobs.sum_trade_volumes(spark, feed, out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    want = tr.symbol_volumes(tr.trade_csv_ingest(spark, odd))
+    assert _rows(jobs.stored_volumes(spark, out), ["symbol", "volume"]) == _rows(want, ["symbol", "volume"])
