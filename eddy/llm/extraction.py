@@ -27,6 +27,8 @@ from eddy.sources.tables import read_table
 MIN_SHARE, MIN_PAGES = 0.6, 4
 # The main element holds at least this share of the text that is not set aside by name.
 MAIN_SHARE = 0.8
+# A page with a smaller share of text of its own is a near copy of other pages.
+MIN_OWN_SHARE = 0.1
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code del dfn em font i ins kbd mark nobr q s samp small strike strong sub sup time tt u var".split())
@@ -62,6 +64,7 @@ class Block:
     text: str
     token: int
     parents: tuple[int, ...]
+    article: bool
 
 
 def _open(tag: str, attributes: str, parent: Element) -> Element:
@@ -87,7 +90,7 @@ def parse_page(page: str) -> tuple[list[Block], Counter, Counter]:
         text = " ".join(html.unescape("".join(pieces)).split()) if pieces else ""
         pieces.clear()
         if text:
-            blocks.append(Block(text, crc32(text.encode("utf-8", "surrogatepass"), stack[-1].token), tuple(e.token for e in stack)))
+            blocks.append(Block(text, crc32(text.encode("utf-8", "surrogatepass"), stack[-1].token), tuple(e.token for e in stack), stack[-1].article))
             stack[-1].chars += len(text)
 
     def close_top() -> None:
@@ -129,14 +132,14 @@ def parse_page(page: str) -> tuple[list[Block], Counter, Counter]:
 
 
 def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every token of every page: elements with the characters inside them, and blocks of text."""
+    """Every token of every page: elements with the characters inside them, and blocks of text outside articles."""
     for batch in batches:
         rows = []
         for host, page_key, page in zip(batch["host"], batch["page_key"], batch["html"]):
             blocks, seen, chars = parse_page(page)
             depths = {token: depth for b in blocks for depth, token in enumerate(b.parents)}
             rows += [(host, page_key, token, n, chars[token], depths.get(token, 0), False) for token, n in seen.items()]
-            rows += [(host, page_key, token, n, 0, 0, True) for token, n in Counter(b.token for b in blocks).items()]
+            rows += [(host, page_key, token, n, 0, 0, True) for token, n in Counter(b.token for b in blocks if not b.article).items()]
         yield pd.DataFrame(rows, columns=["host", "page_key", "token", "n", "chars", "depth", "is_text"])
 
 
@@ -149,8 +152,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
     a hash, so it is one number however many pages a host has. Repeated pages
     count once.
     """
-    distinct = pages.where("html is not null").select("host", F.xxhash64("html").alias("page_key"), "html")
-    tokens = distinct.mapInPandas(_page_tokens, "host string, page_key long, token long, n long, chars long, depth long, is_text boolean")
+    keyed = pages.where("html is not null").select("host", F.xxhash64("html").alias("page_key"), "html")
+    tokens = keyed.mapInPandas(_page_tokens, "host string, page_key long, token long, n long, chars long, depth long, is_text boolean").distinct()
     vectors = tokens.groupBy("host", "token", "is_text").agg(
         F.count("*").alias("pages"), F.sum("n").alias("times"), F.sum("chars").alias("chars"),
         F.max("depth").alias("depth"), F.bit_xor(F.xxhash64("page_key", "n")).alias("vector"))
@@ -170,10 +173,16 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, main: int | None, boilerplate: frozenset[int]) -> str:
-    """The text of a page's slots inside the element ``main``; of the whole page if it lacks that element."""
+    """The text of a page's slots inside the element ``main``; of the whole page if it lacks that element.
+
+    Repetition never removes a part of an article. Nor does it where hardly
+    anything would be left: such a page is a near copy of others.
+    """
     blocks = parse_page(page)[0] if page else []
     inside = [b for b in blocks if main in b.parents] or blocks
-    return " ".join(b.text for b in inside if b.token not in boilerplate)
+    own = [b for b in inside if b.article or b.token not in boilerplate]
+    size = lambda some: sum(len(b.text) for b in some)
+    return " ".join(b.text for b in (own if size(own) > MIN_OWN_SHARE * size(inside) else inside))
 
 
 def _extract(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:

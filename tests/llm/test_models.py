@@ -102,6 +102,24 @@ def test_page_text(spark):
     assert got == {i: f"T{i} & x ab c{i} d e{i} f" for i in range(8)} | {8: "", 9: "", 10: "x"}
 
 
+def page_texts(spark, pages):
+    """Texts of made-up pages of one host."""
+    rows = spark.createDataFrame([(i, f"http://a.com/{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in extraction.extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    story = " ".join(f"word{i}" for i in range(60))
+    article = f"<body><article><p>{story}</p><p>end</p></article></body>"
+    assert page_texts(spark, [article] * 5) == [f"{story} end"] * 5
+    near = [article.replace("end", f"end {i}") for i in range(5)]
+    assert page_texts(spark, near) == [f"{story} end {i}" for i in range(5)]
+    assert page_texts(spark, [p.replace("article", "div") for p in near]) == [f"{story} end {i}" for i in range(5)]
+    # Copies of one page do not make its text boilerplate of the host.
+    other = [f"<body><div><p>note</p><p>text {i}</p></div></body>" for i in range(2)]
+    assert page_texts(spark, [other[0]] * 6 + [other[1]]) == ["note text 0"] * 6 + ["note text 1"]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = read_table(spark, folder, "documents")
