@@ -2,9 +2,11 @@
 
 An element's place in a page (its chain of parents) and every block of text are
 tokens. Tokens of a host that occur equally often on the very same pages form a
-class. Classes found on most pages are the template: elements nest by their
-chains, and repeated blocks are boilerplate. Of the slots that remain, the main
-text is what the innermost template element with nearly all of the text holds.
+class. A block of text belongs to a template if its class holds an element too,
+or if it fills its parent element on most pages that have it. So each layout of
+a host has a template of its own, however few of the host's pages use it. Of the
+slots that remain, the main text is what the innermost element found on most
+pages and with nearly all of the text holds.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.reputation import url_host
+from eddy.session import materialize
 from eddy.sources.tables import read_table
 
-# A class belongs to the template if it is on this share of a host's pages, and on at least so many.
+# A token belongs to a template if it is on this share of the pages that could hold it, and on at least so many.
 MIN_SHARE, MIN_PAGES = 0.6, 4
 # The main element holds at least this share of the text that is not set aside by name.
 MAIN_SHARE = 0.8
@@ -138,38 +141,45 @@ def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for host, page_key, page in zip(batch["host"], batch["page_key"], batch["html"]):
             blocks, seen, chars = parse_page(page)
             depths = {token: depth for b in blocks for depth, token in enumerate(b.parents)}
-            rows += [(host, page_key, token, n, chars[token], depths.get(token, 0), False) for token, n in seen.items()]
-            rows += [(host, page_key, token, n, 0, 0, True) for token, n in Counter(b.token for b in blocks if not b.article).items()]
-        yield pd.DataFrame(rows, columns=["host", "page_key", "token", "n", "chars", "depth", "is_text"])
+            rows += [(host, page_key, token, 0, n, chars[token], depths.get(token, 0), False) for token, n in seen.items()]
+            rows += [(host, page_key, token, parent, n, 0, 0, True)
+                     for (token, parent), n in Counter((b.token, b.parents[-1]) for b in blocks if not b.article).items()]
+        yield pd.DataFrame(rows, columns=["host", "page_key", "token", "parent", "n", "chars", "depth", "is_text"])
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """The template of every host of ``pages`` (``host, html``) that has one.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """What the templates of its host say about every page of ``pages`` (``host, html``) that has one.
 
-    Returns ``template_host, main`` (token of the innermost element that holds
-    the main text, null if none does) and ``boilerplate`` (tokens of repeated
-    blocks). The occurrence vector of a token is kept as
-    a hash, so it is one number however many pages a host has. Repeated pages
-    count once.
+    Returns ``template_host, page_key`` (hash of the html), ``main`` (token of
+    the innermost element that holds the main text, null if none does) and
+    ``boilerplate`` (tokens of repeated blocks). The occurrence vector of a
+    token is kept as a hash, so it is one number however many pages a host has.
+    Repeated pages count once.
     """
     keyed = pages.where("html is not null").select("host", F.xxhash64("html").alias("page_key"), "html")
-    tokens = keyed.mapInPandas(_page_tokens, "host string, page_key long, token long, n long, chars long, depth long, is_text boolean").distinct()
+    tokens = materialize(keyed.mapInPandas(_page_tokens, "host string, page_key long, token long, parent long, n long, chars long, depth long, is_text boolean")
+                         .distinct(), "page-tokens")
     vectors = tokens.groupBy("host", "token", "is_text").agg(
-        F.count("*").alias("pages"), F.sum("n").alias("times"), F.sum("chars").alias("chars"),
-        F.max("depth").alias("depth"), F.bit_xor(F.xxhash64("page_key", "n")).alias("vector"))
+        F.count("*").alias("pages"), F.sum("n").alias("times"), F.sum("chars").alias("chars"), F.max("parent").alias("parent"),
+        F.max("depth").alias("depth"), F.bit_xor(F.xxhash64("page_key", "n")).alias("vector")).where(F.col("pages") >= MIN_PAGES)
+    elements, texts = vectors.where("not is_text"), vectors.where("is_text")
     # Token 0 is the page itself.
-    hosts = vectors.where("token = 0 and not is_text").select(
-        F.col("host").alias("all_host"), F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    classes = (vectors.where(F.col("pages") >= MIN_PAGES).join(hosts, F.col("host") == F.col("all_host"))
-               .where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
-               .groupBy("host", "pages", "vector", "all_chars")
-               .agg(F.collect_list(F.when(~F.col("is_text") & (F.col("times") == F.col("pages")), F.struct("chars", -F.col("depth"), "token"))).alias("elements"),
-                    F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts")))
+    hosts = elements.where("token = 0").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
     # An element holds what its inner elements hold, so the fewest characters and the greatest depth are the innermost.
-    holding = F.filter("elements", lambda e: e["chars"] >= MAIN_SHARE * F.col("all_chars"))
-    return (classes.select("host", holding.alias("holding"), "texts").groupBy(F.col("host").alias("template_host"))
-            .agg(F.array_min(F.flatten(F.collect_list("holding"))).getField("token").alias("main"),
-                 F.flatten(F.collect_list("texts")).alias("boilerplate")))
+    mains = (elements.join(hosts, "host")
+             .where((F.col("times") == F.col("pages")) & (F.col("pages") >= MIN_SHARE * F.col("all_pages"))
+                    & (F.col("chars") >= MAIN_SHARE * F.col("all_chars")))
+             .groupBy("host").agg(F.min(F.struct("chars", -F.col("depth"), "token")).getField("token").alias("token"))
+             .select("host", "token", F.lit(False).alias("is_text")))
+    around = elements.select("host", F.col("token").alias("parent"), F.col("pages").alias("parent_pages"))
+    framed = elements.where("token <> 0").select("host", "vector", F.lit(True).alias("framed")).distinct()
+    repeated = (texts.join(around, ["host", "parent"]).join(framed, ["host", "vector"], "left")
+                .where(F.col("framed") | (F.col("pages") >= MIN_SHARE * F.col("parent_pages")))
+                .select("host", "token", "is_text"))
+    return (tokens.select("host", "page_key", "token", "is_text").join(mains.union(repeated), ["host", "token", "is_text"])
+            .groupBy(F.col("host").alias("template_host"), "page_key")
+            .agg(F.max(F.when(~F.col("is_text"), F.col("token"))).alias("main"),
+                 F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("boilerplate")))
 
 
 def main_text(page: str | None, main: int | None, boilerplate: frozenset[int]) -> str:
@@ -199,11 +209,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     text, or whose html is null, gives an empty text. Hosts with few pages have
     no template; there, only the names of elements tell what to leave out.
     """
-    own = [c for c in pages.columns if c not in ("text", "template_host", "main", "boilerplate")]
+    own = [c for c in pages.columns if c not in ("text", "template_host", "page_key", "main", "boilerplate")]
     located = pages.select(*own, url_host(F.col("url")).alias("host__"))
-    templates = host_templates(located.select(F.col("host__").alias("host"), "html"))
+    templates = page_templates(located.select(F.col("host__").alias("host"), "html"))
     text = F.pandas_udf(_extract, "string")("html", "main", "boilerplate")
-    return located.join(templates, F.col("host__") == F.col("template_host"), "left").select(*own, text.alias("text"))
+    same_page = (F.col("host__") == F.col("template_host")) & (F.xxhash64("html") == F.col("page_key"))
+    return located.join(templates, same_page, "left").select(*own, text.alias("text"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -120,6 +120,13 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert page_texts(spark, [other[0]] * 6 + [other[1]]) == ["note text 0"] * 6 + ["note text 1"]
 
 
+def test_each_layout_of_a_host_has_a_template(spark):
+    news = "<body><div class=strip>Home Politics</div><div class=story><p>news text number {i}</p></div></body>"
+    shop = "<body><div class=ribbon>Cart Offers</div><div class=item><p>shop text number {i}</p><p>Free returns</p></div></body>"
+    pages = [layout.replace("{i}", str(i)) for i in range(6) for layout in (news, shop)]
+    assert page_texts(spark, pages) == [f"{kind} text number {i}" for i in range(6) for kind in ("news", "shop")]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = read_table(spark, folder, "documents")
