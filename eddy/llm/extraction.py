@@ -32,6 +32,8 @@ MIN_SHARE, MIN_PAGES = 0.6, 4
 MAIN_SHARE = 0.8
 # A page with a smaller share of text of its own is a near copy of other pages.
 MIN_OWN_SHARE = 0.1
+# An element with a name to set aside is a wrapper of the whole page if the text beside it is at most this share of its own.
+MAX_BESIDE_WRAPPER = 0.05
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code del dfn em font i ins kbd mark nobr q s samp small strike strong sub sup time tt u var".split())
@@ -55,7 +57,7 @@ _name_words = re.compile(r"[a-z]+").findall
 class Element:
     tag: str
     token: int
-    aside: bool  # set aside by its own name or a parent's
+    aside: int | None  # where the outermost element begins that sets this one aside by its name
     article: bool
     chars: int = 0
 
@@ -70,12 +72,15 @@ class Block:
     article: bool
 
 
-def _open(tag: str, attributes: str, parent: Element) -> Element:
+def _open(tag: str, attributes: str, parent: Element, at: int, wrappers: set[int]) -> Element:
     names = {kind.lower(): value.strip("\"'").lower() for kind, value in _named.findall(attributes)} if attributes else {}
     words = {w for kind in ("class", "id") for w in _name_words(names.get(kind, ""))}
     article = parent.article or tag in ("article", "main")
-    aside = (parent.aside or tag in ASIDE_TAGS or tag == "header" and not article
-             or names.get("role") in ASIDE_ROLES or tag not in ("html", "body", "article", "main") and not words.isdisjoint(ASIDE_NAMES))
+    aside = parent.aside
+    if aside is None and at not in wrappers and (
+            tag in ASIDE_TAGS or tag == "header" and not article
+            or names.get("role") in ASIDE_ROLES or tag not in ("html", "body", "article", "main") and not words.isdisjoint(ASIDE_NAMES)):
+        aside = at
     label = f"{tag}.{' '.join(_name_words(names.get('class', '')))}"
     return Element(tag, crc32(label.encode(), parent.token), aside, article)
 
@@ -84,8 +89,40 @@ def parse_page(page: str) -> tuple[list[Block], Counter, Counter]:
     """Blocks of text outside elements set aside by name; how often each element occurs; characters inside each.
 
     Parts of an article have no characters of their own, so that an article is never cut down to its largest part.
+    An element around the main text is not set aside, whatever its name.
     """
-    stack, blocks, seen, chars = [Element("", 0, False, False)], [], Counter({0: 1}), Counter()
+    wrappers: set[int] = set()
+    while True:
+        *parsed, wrapper = _parse(page, wrappers)
+        if wrapper is None:
+            return tuple(parsed)
+        wrappers.add(wrapper)
+
+
+def _main_wrapper(blocks: list[Block], hidden: Counter, holds: dict[str, set[int]]) -> int | None:
+    """The element set aside that holds the main text, if one does.
+
+    That is one around ``main``; without any article outside, the largest one
+    around an article; without either, one with paragraphs next to which
+    hardly any text is left.
+    """
+    if not hidden:
+        return None
+    largest = lambda places: max(places, key=lambda at: (hidden[at], -at), default=None)
+    if holds["main"] or any(b.article for b in blocks):
+        return largest(holds["main"])
+    if holds["article"]:
+        return largest(holds["article"])
+    wrapper = largest(holds["p"])
+    return wrapper if wrapper is not None and sum(len(b.text) for b in blocks) <= MAX_BESIDE_WRAPPER * hidden[wrapper] else None
+
+
+def _parse(page: str, wrappers: set[int]) -> tuple[list[Block], Counter, Counter, int | None]:
+    """A page's parts when the elements that begin at ``wrappers`` are not set aside, and one more such element."""
+    stack, blocks, seen, chars = [Element("", 0, None, False)], [], Counter({0: 1}), Counter()
+    # Characters inside each element set aside, and those that hold a main element, an article or a paragraph.
+    hidden, holds = Counter(), {"main": set(), "article": set(), "p": set()}
+    never_page: set[int] = set()  # those whose tag tells that paragraphs in them are not the page's
     pieces: list[str] = []
     at = 0
 
@@ -103,8 +140,11 @@ def parse_page(page: str) -> tuple[list[Block], Counter, Counter]:
         stack[-1].chars += element.chars
 
     for match in _tag.finditer(page):
-        if match.start() > at and not stack[-1].aside:
-            pieces.append(page[at:match.start()])
+        if match.start() > at:
+            if stack[-1].aside is None:
+                pieces.append(page[at:match.start()])
+            else:
+                hidden[stack[-1].aside] += match.start() - at
         at = match.end()
         tag = (match["name"] or match["name2"] or "").lower()
         if not tag:
@@ -123,15 +163,22 @@ def parse_page(page: str) -> tuple[list[Block], Counter, Counter]:
             continue
         if tag in CLOSED_BY_SIBLING and stack[-1].tag == tag or tag not in CLOSED_BY_SIBLING and tag != "span" and stack[-1].tag == "p":
             close_top()
-        stack.append(_open(tag, match["attributes"] or "", stack[-1]))
+        stack.append(_open(tag, match["attributes"] or "", stack[-1], match.start(), wrappers))
+        place = stack[-1].aside
+        if place == match.start() and tag in ASIDE_TAGS and tag != "form":
+            never_page.add(place)
+        if place is not None and tag in holds and (tag != "p" or place not in never_page):
+            holds[tag].add(place)
         seen[stack[-1].token] += 1
-    if not stack[-1].aside:
+    if stack[-1].aside is None:
         pieces.append(page[at:])
+    else:
+        hidden[stack[-1].aside] += len(page) - at
     end_block()
     while len(stack) > 1:
         close_top()
     chars[0] = stack[0].chars
-    return blocks, seen, chars
+    return blocks, seen, chars, _main_wrapper(blocks, hidden, holds)
 
 
 def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -127,6 +127,20 @@ def test_each_layout_of_a_host_has_a_template(spark):
     assert page_texts(spark, pages) == [f"{kind} text number {i}" for i in range(6) for kind in ("news", "shop")]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='site has-sidebar'><article>{}</article><div class=sidebar><article>other</article></div></div>",
+    "<form><div class=menu><p>Home</div><div class='with-comments'><main>{}</main></div></form>",
+    "<form action=x><div id=content>{}</div><div class=sidebar><p>other</div></form>",
+    "<article>{}</article><div class=comments><article><p>a far longer comment than the article itself</article></div>",
+])
+def test_wrappers_around_the_main_text_are_not_set_aside(page):
+    assert extraction.main_text(page.format("<h1>Title</h1><p>text</p>"), None, frozenset()) == "Title text"
+
+
+def test_a_footer_is_not_the_main_text():
+    assert extraction.main_text("<body><footer><p>All rights</p></footer></body>", None, frozenset()) == ""
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = read_table(spark, folder, "documents")
