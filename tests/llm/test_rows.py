@@ -142,3 +142,11 @@ def test_leaks_with_replaced_words_are_found(spark, monkeypatch, limit):
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(7, None), (8, "a b")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["position"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == {(0, 0, 80), (1, 1, 0), (2, 3, 20)}
+
+
+def test_quotes_and_short_items_are_found(spark):
+    long, short = prose(200, 40), ["Who", "ate", "it?"]
+    texts = [prose(1, 50) + long[9:32] + prose(2, 50), long[:13], prose(3, 30) + long[5:17] + prose(4, 30), prose(5, 20) + short + prose(6, 5), short, short[:2]]
+    benchmark = spark.createDataFrame([(0, " ".join(long)), (1, " ".join(short)), (2, ""), (3, None)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, [(i, " ".join(t), None) for i, t in enumerate(texts)]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["position"]) for r in found} == {(0, 0, 41), (1, 0, 0), (3, 1, 20), (4, 1, 0)}
