@@ -13,6 +13,7 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -68,6 +69,8 @@ TRAINING_PARAGRAPHS, FALSE_POSITIVES = 4000, 0.001
 MIN_TEMPLATE_SHARE = 0.6
 # Longer paragraphs are judged in overlapping pieces of this many words, so a notice inside one is not diluted.
 PIECE_WORDS = 40
+# They are judged in these shorter pieces too, for notices of a few words.
+SHORT_PIECES = (12, 4)
 
 _words = re.compile(r"[^\W_]+(?:[.'-][^\W_]+)*").findall
 
@@ -84,11 +87,21 @@ def pieces(paragraph: str) -> list[list[str]]:
     return word_pieces(_words(paragraph.lower()))
 
 
-def word_pieces(words: list[str]) -> list[list[str]]:
-    if len(words) <= PIECE_WORDS:
+def word_pieces(words: list[str], size: int = PIECE_WORDS) -> list[list[str]]:
+    if len(words) <= size:
         return [words] if words else []
-    step = PIECE_WORDS // 2
-    return [words[i:i + PIECE_WORDS] for i in range(0, len(words) - step, step)]
+    step = size // 2
+    return [words[i:i + size] for i in range(0, len(words) - step, step)]
+
+
+class Notice(NamedTuple):
+    """A licence notice, the number of template words it holds, and its place in the words of a paragraph."""
+
+    matched: int
+    score: float
+    family: str
+    start: int
+    end: int
 
 
 @dataclass
@@ -114,6 +127,23 @@ class LicenceClassifier:
             return UNKNOWN, float(chance[-1])
         return self.families[best], float(chance[best])
 
+    def notices(self, words: list[str], start: int = 0, lead: tuple[str, ...] = ()) -> Iterator[Notice]:
+        """Every notice in a piece that begins at word ``start`` of its paragraph.
+
+        The words around a notice are judged in turn. They may share its
+        ``lead``, such as "licensed under", but need a word that only their family's templates have.
+        """
+        if _signs.isdisjoint(words):
+            return
+        family, score = self.predict([*lead, *words])
+        if family == UNKNOWN or lead and _own_words[family].isdisjoint(words):
+            return
+        matched, first, end = notice_place(family, words)
+        yield Notice(matched, score, family, start + first, start + end)
+        lead = tuple(w for w in [*lead, *words[first:end]] if w in LEAD_WORDS)
+        yield from self.notices(words[:first], start, lead)
+        yield from self.notices(words[end:], start + end, lead)
+
 
 _template_words = {family: [set(_words(t.lower())) for t in templates] for family, templates in TEMPLATES.items()}
 
@@ -130,6 +160,27 @@ COMMON_WORDS = set("a an and any as at be by can for from in is it may not of or
 _signs = set().union(*(t for templates in _template_words.values() for t in templates)) - COMMON_WORDS
 
 
+# Words that introduce the name of any licence, and those that only one family's templates have.
+LEAD_WORDS = set("licensed released under the license".split())
+_own_words = {family: set().union(*templates) - set().union(*(t for other, ts in _template_words.items() if other != family for t in ts))
+              for family, templates in _template_words.items()}
+
+
+def notice_place(family: str, words: list[str]) -> tuple[int, int, int]:
+    """How many words of the family's best template a piece holds, and the shortest run of words that holds them all."""
+    given = set(words)
+    wanted = max((t & given for t in _template_words[family]), key=len)
+    last: dict[str, int] = {}
+    best = (len(words) + 1, 0, 0)
+    for i, word in enumerate(words):
+        if word in wanted:
+            last[word] = i
+            if len(last) == len(wanted):
+                first = min(last.values())
+                best = min(best, (i + 1 - first, first, i + 1))
+    return len(wanted), best[1], best[2]
+
+
 def notices(rng: random.Random, filler: list[list[str]], copies: int = 60) -> Iterator[tuple[str, list[str]]]:
     """Training notices: parts of templates with words lost, inside ordinary words."""
     for family, templates in TEMPLATES.items():
@@ -177,15 +228,26 @@ def licence_classifier(docs: DataFrame, max_paragraphs: int = TRAINING_PARAGRAPH
 
 
 def scan_text(text: str | None, model: LicenceClassifier) -> list[tuple[int, str, float]]:
-    """``(paragraph, family, score)`` of every paragraph (line) of a text that is a licence notice."""
+    """``(paragraph, family, score)`` of every licence family that a paragraph (line) of a text has a notice of.
+
+    Pieces overlap, so one may hold only a part of a notice and take it for
+    another family's: of notices that overlap, the one with more template words counts.
+    """
     found = []
     for number, paragraph in enumerate(text.split("\n") if text else ()):
         words = _words(paragraph.lower())
         if _signs.isdisjoint(words):
             continue
-        best = max((model.predict(p) for p in word_pieces(words) if not _signs.isdisjoint(p)), key=lambda p: (p[0] != UNKNOWN, p[1]), default=(UNKNOWN, 0.0))
-        if best[0] != UNKNOWN:
-            found.append((number, *best))
+        sizes = (PIECE_WORDS, *(size for size in SHORT_PIECES if size < len(words)))
+        seen = sorted({n for size in sizes for i, p in enumerate(word_pieces(words, size)) for n in model.notices(p, i * (size // 2))}, reverse=True)
+        scores: dict[str, tuple[int, float]] = {}
+        taken = bytearray(len(words))
+        for notice in seen:
+            if not any(taken[notice.start:notice.end]):
+                taken[notice.start:notice.end] = b"\1" * (notice.end - notice.start)
+                start, score = scores.get(notice.family, (notice.start, 0.0))
+                scores[notice.family] = min(start, notice.start), max(score, notice.score)
+        found += [(number, family, score) for family, (_, score) in sorted(scores.items(), key=lambda item: item[1])]
     return found
 
 

@@ -86,6 +86,13 @@ def test_licence_notices():
     model = licences.train_classifier(ordinary)
     text = "First line.\nReleased under the MIT License.\n\nhis driver license is old\nLicensed under the Apache License, Version 2.0."
     assert [(n, f) for n, f, _ in licences.scan_text(text, model)] == [(1, "mit"), (4, "apache")]
+    mit, apache = text.split("\n")[1::3]
+    filler = " ".join(ordinary[:3])
+    gnu = licences.TEMPLATES["lgpl"][1]
+    for line, families in ((f"{mit} {apache}", ["mit", "apache"]), (f"{filler} {apache} {filler} {mit} {filler}", ["apache", "mit"]),
+                           ("Licensed under the Apache License, Version 2.0 or the MIT License.", ["apache", "mit"]),
+                           *((" ".join(["of"] * n) + " " + gnu, ["lgpl"]) for n in range(0, 40, 3))):
+        assert [f for _, f, _ in licences.scan_text(line, model)] == families, line
     assert licences.scan_text(None, model) == licences.scan_text("", model) == []
     for templates in licences._template_words.values():
         for words in templates:
