@@ -157,25 +157,39 @@ class Tagger:
         """Spans of each text. ``marks`` are the positions that a span has to be near to: windows without one are not read.
 
         Windows overlap by half. A span that reaches a window's edge inside the
-        text is left to the neighbour that sees more of it. Of spans that still
-        overlap, across all windows of a text, longer ones win.
+        text is left to the neighbour that sees all of it. If none does, the
+        span is read again in ever longer windows around it until one holds it
+        whole. Of spans that still overlap, across all windows of a text,
+        longer ones win.
         """
         places = [(i, s * STRIDE) for i, m in enumerate(marks) if len(m)
                   for s in sorted({*(m // STRIDE), *np.maximum(m // STRIDE - 1, 0)})]
         found: list[set[Span]] = [set() for _ in texts]
-        coded: dict[int, np.ndarray] = {}
-        for step in range(0, len(places), batch):
-            part = places[step:step + batch]
-            chars = np.full((len(part), WINDOW), PAD)
-            coded = {i: coded[i] if i in coded else encode(texts[i]) for i, _ in part}
-            for row, (i, start) in enumerate(part):
-                piece = coded[i][start:start + WINDOW]
-                chars[row, :len(piece)] = piece
-            for row, tags in enumerate(self.decode(chars)):
-                if tags.any():
-                    i, start = part[row]
-                    found[i].update((k, start + a, start + b) for k, a, b in self._spans(tags[:len(coded[i]) - start])
-                                    if (a or not start) and (b < WINDOW or start + b == len(coded[i])))
+        width = WINDOW
+        while places:
+            cut: set[tuple[int, Span]] = set()
+            size = max(1, batch * WINDOW // width)
+            coded: dict[int, np.ndarray] = {}
+            for step in range(0, len(places), size):
+                part = places[step:step + size]
+                coded = {i: coded[i] if i in coded else encode(texts[i]) for i, _ in part}
+                chars = np.full((len(part), min(width, max(WINDOW, *(len(coded[i]) - start for i, start in part)))), PAD)
+                for row, (i, start) in enumerate(part):
+                    piece = coded[i][start:start + width]
+                    chars[row, :len(piece)] = piece
+                for row, tags in enumerate(self.decode(chars)):
+                    if tags.any():
+                        i, start = part[row]
+                        for kind, a, b in self._spans(tags[:len(coded[i]) - start]):
+                            span = kind, start + a, start + b
+                            if (a or not start) and (b < width or start + b == len(coded[i])):
+                                found[i].add(span)
+                            else:
+                                cut.add((i, span))
+            width *= 2
+            # The middle of the longer window is the middle of the span.
+            places = sorted({(i, max(0, (a + b - width) // 2)) for i, (kind, a, b) in cut
+                             if not any(k == kind and c < b and a < d for k, c, d in found[i])})
         return [self._reconciled(spans) for spans in found]
 
     def _spans(self, tags: np.ndarray) -> list[Span]:

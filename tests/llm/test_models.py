@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from eddy.llm import extraction, language, licences, personal_data
-from eddy.llm.tagger import Tagger
+from eddy.llm.tagger import Tagger, encode
 from eddy.sources.tables import read_table
 
 
@@ -64,6 +64,19 @@ def test_tagger_finds_rewritten_items(spark, sf_dir):
     assert clean == {0: "é <email>, <ip> x", 1: None}
 
 
+def test_tagger_finds_long_items_at_every_position():
+    class Marked(Tagger):
+        """Tags every run of ``#``."""
+
+        def decode(self, chars):
+            return np.where(chars == encode("#")[0], 2, 0)
+
+    for size in (5, 47, 57, 95, 400):
+        texts = ["a" * at + "#" * size + "b" * 70 for at in range(100)]
+        marks = [np.array([at + size // 3]) for at in range(100)]
+        assert Marked(("a",)).find(texts, marks) == [[("a", at, at + size)] for at in range(100)]
+
+
 def test_segmentations_are_summed():
     trie = language.PieceTrie(["▁", "a", "b", "ab", "▁a"])
     probs = np.array([[0.1], [0.2], [0.3], [0.15], [0.05], [0.01]])
