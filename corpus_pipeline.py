@@ -17,14 +17,14 @@ from eddy.llm.similarity import first_of_each_class
 from eddy.session import materialize
 from eddy.sources.tables import read_table
 
-# A text in a learned language scores far higher; a text in none spreads its score over several.
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that no learned language fits clearly; set ``lang`` where it is missing."""
+    """Drop texts without letters; set ``lang`` where it is missing.
+
+    The score does not count: close languages, such as ``en`` and ``en-GB``, share it.
+    """
     found = predict_languages(docs, language_model(training_rows(docs)))
-    return (found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return (found.where(F.col("lang_pred") != UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 

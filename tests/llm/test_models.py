@@ -161,6 +161,12 @@ def test_a_footer_is_not_the_main_text():
     assert extraction.main_text("<body><footer><p>All rights</p></footer></body>", None, frozenset()) == ""
 
 
+def test_documents_in_close_languages_are_kept(spark):
+    rows = [(i, f"the colour of the sea and the sky {'a' * (i // 3)}", lang) for i, lang in enumerate(["en", "en-GB", "en-US"] * 8)]
+    docs = spark.createDataFrame([*rows, (99, "12 !!", "en")], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = read_table(spark, folder, "documents")
