@@ -2,23 +2,59 @@
 
 A window partitioned by a key sends every row of that key to one task; a
 key holding a third of the data would then run on one core. These helpers
-cut each key's order into blocks of a bounded number of rows, number or sum
-rows inside each (key, block) in parallel, and add the totals of the earlier
-blocks, which come from a small per-block table.
+cut each key's order into blocks, number or sum rows inside each (key, block)
+in parallel, and add the totals of the earlier blocks, which come from a small
+per-block table.
 
-Block width comes from one cheap aggregate over the ordering column so that
-a block holds about ``target_rows`` rows when that column is spread evenly.
+``write_in_order`` lets Spark's range partitioner choose the blocks from the
+rows themselves, so they hold about equally many rows however unevenly times
+or keys are spread. Running sums over dense ids (batch numbers, offsets) take
+blocks of a fixed width instead, which needs no extra pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.session import materialize
+
 TARGET_BLOCK_ROWS = 1 << 20
 
+# Written rows carry an id that holds their range above this many bits and their place in it below.
+RANGE_SHIFT = 33
+
+
+def write_in_order(df: DataFrame, order_cols: Sequence, name: str = "ordered") -> DataFrame:
+    """``df`` written once, sorted into ranges by ``order_cols``, with ``_at``: ids that increase in that order.
+
+    ``_at >> RANGE_SHIFT`` is a row's range. Rows equal in all ``order_cols``
+    share one.
+    """
+    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    return materialize(ordered.withColumn("_at", F.monotonically_increasing_id()), name)
+
+
+def number_in_order(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], out: str = "seq",
+                    size: str = "size") -> DataFrame:
+    """``df`` with the 1-based position ``out`` of each row within its key, and the key's number of rows ``size``.
+
+    Null is a key of its own. Rows that tie in ``order_cols`` take different
+    positions. The rows are written once; no window runs over them.
+    """
+    rows = write_in_order(df, [*keys, *order_cols]).withColumn("_range", F.shiftright("_at", RANGE_SHIFT))
+    starts = rows.groupBy(*keys, "_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select(*[F.col(c).alias(f"_r_{c}") for c in [*keys, "_range"]],
+                           (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+                           F.sum("_n").over(whole).alias(size))
+    same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(starts[f"_r_{c}"]) for c in [*keys, "_range"]])
+    return rows.join(starts, same).select(*df.columns, (F.col("_at") + F.col("_shift")).alias(out), size)
+
 
 def block_width(df: DataFrame, order_value: Column, target_rows: int = TARGET_BLOCK_ROWS) -> int:
     """Width of the ordering range that holds about ``target_rows`` rows."""

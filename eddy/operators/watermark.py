@@ -2,8 +2,9 @@
 
 A message's watermark is the largest event time among messages that arrived
 strictly earlier, minus the allowed delay. That is a running maximum over the
-whole stream in arrival order; it is computed per block of arrival time in
-parallel, and the maxima of earlier blocks come from a small per-block table.
+whole stream in arrival order; it is computed in parallel per range of arrival
+times, and the maxima of earlier ranges come from a small table. Ranges hold
+about equally many rows, so one outlying time does not matter.
 """
 
 from __future__ import annotations
@@ -11,17 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.operators.sequence import TARGET_BLOCK_ROWS, block_width
+from eddy.operators.sequence import RANGE_SHIFT, write_in_order
 
 MICROS = 1_000_000
 
 
-def with_watermark_position(df: DataFrame, event_col: str, arrival_col: str, delay_s: int,
-                            target_rows: int = TARGET_BLOCK_ROWS) -> DataFrame:
+def with_watermark_position(df: DataFrame, event_col: str, arrival_col: str, delay_s: int) -> DataFrame:
     """Add ``watermark`` (null when nothing arrived earlier) to every row."""
-    arrival = F.unix_micros(F.col(arrival_col))
-    width = block_width(df, arrival, target_rows)
-    b = df.withColumn("_au", arrival).withColumn("_blk", F.floor(F.col("_au") / F.lit(width)).cast("long"))
+    b = write_in_order(df.withColumn("_au", F.unix_micros(F.col(arrival_col))), ["_au"])
+    b = b.withColumn("_blk", F.shiftright("_at", RANGE_SHIFT)).drop("_at")
     earlier_in_block = F.max(F.unix_micros(F.col(event_col))).over(
         Window.partitionBy("_blk").orderBy("_au").rangeBetween(Window.unboundedPreceding, -1))
     local = b.withColumn("_in", earlier_in_block)
