@@ -1,13 +1,15 @@
 """Structured Streaming forms of the jobs that run continuously.
 
 Each function starts a query over a folder of Parquet files (new files are
-new input), keeps its progress in ``checkpoint`` and writes through
-``batch_table.write_batch``, so a stop and restart resumes after the last
-committed batch and a retried batch replaces its own output. The per-batch
-logic is the same DataFrame code the batch jobs use.
+new input) and keeps its progress in ``checkpoint``, so a stop and restart
+resumes after the last committed batch. Tables are written per batch
+(``batch_table``) or hold one row per key at all times (``keyed_table``); in
+both, a batch that is tried again counts once. The per-batch logic is the same
+DataFrame code the batch jobs use.
 
 * ``ingest_words``: every message of the word stream once, with deliveries.
-* ``dedup_statuses``: first arrival of each status id.
+* ``dedup_statuses``: first arrival and number of copies of each status id.
+* ``count_sentence_words``: all-time word counts of the sentence stream.
 * ``trending_hashtags``: top hashtags of each sliding window of creation time.
 * ``rolling_top_words``: top words of each sliding window of event time.
 * ``count_words``: all-time word counts, with the running total and histogram they give.
@@ -24,16 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eddy.functions.text import normalize, split_whitespace
+from eddy.functions.text import normalize, split_drop_trailing, split_whitespace
 from eddy.operators import sketches
 from eddy.operators.incremental import batch_totals_of, count_histogram
 from eddy.operators.messages import MESSAGE_KEY, distinct_messages, message_deliveries
 from eddy.operators.ranking import top_n_per_group
 from eddy.operators.windows import MICROS, check_window, rolling_counts, slot_counts
-from eddy.sources.status import distinct_statuses, earliest_per_key
+from eddy.sources.status import distinct_statuses, status_records
 from eddy.sources.stop_words import clean_stop_words
 from eddy.sources.trades import parse_trades
 from eddy.streaming.batch_table import BATCH_COL, read_batches, sum_by_key, write_batch
+from eddy.streaming.keyed_table import KeyedTable, key_parts, offset_parts
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,15 +55,23 @@ def _start(df: DataFrame, checkpoint: str, each_batch,
     return writer.start()
 
 
+LANDED_WORDS = "partition int, offset long, event_time timestamp, ingest_time timestamp, word string, deliveries long"
+
+
+def word_table(spark: SparkSession, table: str) -> KeyedTable:
+    return KeyedTable(spark, table, offset_parts())
+
+
 def ingest_words(spark: SparkSession, source: str, table: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Land each word message once per batch with the number of rows that carried it.
+    """Land each word message in one row with the number of rows that carried it; a later replay raises that number."""
+    landed = word_table(spark, table)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*[c for c in rows.columns if c != "deliveries"]).agg(F.sum("deliveries").alias("deliveries"))
 
-    The per-batch write holds no streaming state; ``landed_messages`` merges
-    a message replayed in a later batch into one row.
-    """
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(message_deliveries(batch), batch_id, table)
+        landed.update(message_deliveries(batch), batch_id, merge)
 
     return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each,
                   available_now=available_now)
@@ -68,9 +79,18 @@ def ingest_words(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 def landed_messages(spark: SparkSession, table: str) -> DataFrame:
     """One row per landed message: key, event_time, ingest_time, word, deliveries."""
-    merged = sum_by_key(read_batches(spark, table), MESSAGE_KEY, ["deliveries"],
-                        ["event_time", "ingest_time", "word"])
-    return merged.select(*MESSAGE_KEY, "event_time", "ingest_time", "word", "deliveries")
+    return word_table(spark, table).read(LANDED_WORDS)
+
+
+def new_messages(messages: DataFrame, batch_id: int, log: KeyedTable) -> DataFrame:
+    """The distinct ``messages`` of a batch that no earlier batch brought; ``log`` remembers their places.
+
+    A log is split by offset, so a batch reads and writes only the parts it adds to or repeats.
+    """
+    keys = messages.select(*MESSAGE_KEY)
+    stored = log.near(keys, keys.schema, batch_id)
+    log.update(keys, batch_id, lambda rows: rows.distinct())
+    return messages.join(stored, MESSAGE_KEY, "left_anti")
 
 
 def unseen(rows: DataFrame, key: list[str], batch_id: int, seen: str) -> DataFrame:
@@ -83,19 +103,61 @@ def unseen(rows: DataFrame, key: list[str], batch_id: int, seen: str) -> DataFra
     return rows.join(read_batches(rows.sparkSession, seen, before=batch_id).select(*key), key, "left_anti")
 
 
+FIRST_ARRIVALS = "status_id long, received_at timestamp, partition int, offset long, value string, copies long"
+
+
 def dedup_statuses(spark: SparkSession, source: str, table: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Write the first arrival of every status id in each batch; ``first_arrivals`` merges the batches."""
+    """Keep the first arrival of every status id and the number of messages that carried it.
+
+    A later message corrects the row it belongs to, however late it comes: it
+    adds a copy and, if it was received earlier, becomes the first arrival.
+    """
+    log = KeyedTable(spark, f"{table}/messages", offset_parts())
+    first = KeyedTable(spark, f"{table}/statuses", key_parts(["status_id"]))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        arrival = F.struct("received_at", "partition", "offset", "value")
+        return (rows.groupBy("status_id").agg(F.min(arrival).alias("first"), F.sum("copies").alias("copies"))
+                .select("status_id", "first.*", "copies"))
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        first = distinct_statuses(batch).select("status_id", "received_at", "partition", "offset", "value")
-        write_batch(first, batch_id, table)
+        carried = status_records(distinct_messages(batch)).select("status_id", "received_at", "partition", "offset", "value")
+        fresh = new_messages(carried.persist(), batch_id, log)
+        first.update(merge(fresh.withColumn("copies", F.lit(1).cast("long"))), batch_id, merge)
+        carried.unpersist()
 
     return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
 def first_arrivals(spark: SparkSession, table: str) -> DataFrame:
-    """One row per status id: its earliest arrival in any batch, however late that batch came."""
-    return earliest_per_key(read_batches(spark, table).drop(BATCH_COL), "status_id", ["received_at", "partition", "offset"])
+    """One row per status id: its earliest arrival in any batch and its copies."""
+    return KeyedTable(spark, f"{table}/statuses", key_parts(["status_id"])).read(FIRST_ARRIVALS)
+
+
+SENTENCE_WORDS = "word string, count long, batch_id long"
+
+
+def count_sentence_words(spark: SparkSession, source: str, table: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep, per word of the sentence stream, its count so far and the last batch that changed it."""
+    log = KeyedTable(spark, f"{table}/messages", offset_parts())
+    counts = KeyedTable(spark, f"{table}/counts", key_parts(["word"]))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word").agg(F.sum("count").alias("count"), F.max("batch_id").alias("batch_id"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_messages(distinct_messages(batch), batch_id, log)
+        words = fresh.select(F.explode(split_drop_trailing(F.col("sentence"))).alias("word"))
+        counts.update(words.groupBy("word").agg(F.count(F.lit(1)).alias("count")).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, merge)
+
+    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+
+
+def sentence_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    """word, count and batch_id as of the newest batch."""
+    return KeyedTable(spark, f"{table}/counts", key_parts(["word"])).read(SENTENCE_WORDS)
 
 
 def _rank_touched_windows(spark: SparkSession, table: str, batch_id: int, key: str, count: str,
@@ -140,8 +202,10 @@ def rolling_top_words(spark: SparkSession, source: str, table: str, checkpoint:
                       slide_s: int = 3, n: int = 5, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Rank words in each sliding window of event time; a late word ranks its windows again."""
+    log = KeyedTable(spark, f"{table}/messages", offset_parts())
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        w = unseen(distinct_messages(batch), MESSAGE_KEY, batch_id, f"{table}/seen").where("word is not null")
+        w = new_messages(distinct_messages(batch), batch_id, log).where("word is not null")
         write_batch(slot_counts(w, "event_time", ["word"], slide_s), batch_id, f"{table}/slots")
         _rank_touched_windows(spark, table, batch_id, "word", "count", length_s, slide_s, n)
 
@@ -151,8 +215,10 @@ def rolling_top_words(spark: SparkSession, source: str, table: str, checkpoint:
 def count_words(spark: SparkSession, source: str, table: str, checkpoint: str,
                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Add the words of each batch of messages to all-time counts; messages without a word count under null."""
+    log = KeyedTable(spark, f"{table}/messages", offset_parts())
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        w = unseen(distinct_messages(batch), MESSAGE_KEY, batch_id, f"{table}/seen")
+        w = new_messages(distinct_messages(batch), batch_id, log)
         write_batch(w.groupBy("word").agg(F.count(F.lit(1)).alias("count")), batch_id, f"{table}/counts")
 
     return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)

@@ -2,16 +2,19 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eddy.plans import heavy_hitters as hh
+from eddy.plans import sentences as sn
 from eddy.plans import statuses as st
 from eddy.plans import trades as tr
 from eddy.plans import words as wd
 from eddy.sources.tables import read_table
 from eddy.streaming import batch_table, jobs
+from eddy.streaming.keyed_table import KeyedTable
 
 
 def _split(src_file: str, out_dir: str, order_col: str, parts: int) -> list:
@@ -45,12 +48,48 @@ def test_word_ingest_lands_each_message_once(spark, odd, tmp_path):
     before = sorted(os.listdir(out))
     jobs.ingest_words(spark, feed, out, ckpt).awaitTermination()
     assert sorted(os.listdir(out)) == before
-    # Messages replayed in a later file are merged into their rows, with more deliveries.
+    # Messages replayed in a later file raise the deliveries of their rows.
     pq.write_table(table.slice(0, 25), os.path.join(feed, "part-replay.parquet"))
     jobs.ingest_words(spark, feed, out, ckpt).awaitTermination()
-    landed = jobs.landed_messages(spark, out)
-    assert landed.count() == len(want)
-    assert landed.agg(F.sum("deliveries")).first()[0] == table.num_rows + 25
+    pq.write_table(pa.concat_tables([table, table.slice(0, 25)]), str(tmp_path / "word_events.parquet"))
+    assert _rows(jobs.landed_messages(spark, out), cols) == _rows(wd.word_stream_ingest(spark, str(tmp_path)), cols)
+
+
+def test_keyed_table_changes_only_touched_parts_and_survives_retries(spark, tmp_path):
+    path = str(tmp_path / "t")
+    schema = "k int, n long"
+    add = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    batch = lambda *keys: spark.createDataFrame([(k, 1) for k in keys], schema)
+    table = KeyedTable(spark, path, (F.col("k") % 5).cast("string"))
+    assert table.read(schema).count() == 0
+    table.update(batch(*range(20)), 0, add)
+    KeyedTable(spark, path, table.part).update(batch(1, 6, 40), 1, add)
+    # The second batch is tried again, as after a lost commit, and an attempt that never finished lies beside it.
+    table.update(batch(1, 6, 40), 1, add)
+    half = tmp_path / "t" / "batch=000000000002-dead" / "part=1"
+    half.mkdir(parents=True)
+    pq.write_table(pa.table({"k": pa.array([1], pa.int32()), "n": [99]}), str(half / "x.parquet"))
+    assert _rows(table.read(schema), ["k", "n"]) == sorted([(k, 2 if k in (1, 6) else 1) for k in range(20)] + [(40, 1)])
+    assert sorted(p.name for p in (tmp_path / "t").glob("batch=000000000001-*/part=*")) == ["part=0", "part=0", "part=1", "part=1"]
+    for n in range(3, 7):
+        table.update(batch(1), n, add)
+    assert dict(_rows(table.read(schema), ["k", "n"]))[1] == 6
+    assert len(list((tmp_path / "t").glob("batch=00000000000[3-6]-*/part=1"))) == 2
+
+
+def test_sentence_word_table_after_every_batch(spark, odd, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    os.makedirs(feed)
+    table = pq.read_table(os.path.join(odd, "sentence_events.parquet")).sort_by("event_time")
+    for i, rows in enumerate((table.slice(0, 500), table.slice(400, 300), table.slice(700))):
+        pq.write_table(rows, os.path.join(feed, f"part-{i}.parquet"))
+        jobs.count_sentence_words(spark, feed, out, ckpt).awaitTermination()
+        so_far = str(tmp_path / f"so-far-{i}")
+        os.makedirs(so_far)
+        pq.write_table(table.slice(0, (500, 700, table.num_rows)[i]), os.path.join(so_far, "sentence_events.parquet"))
+        stored = jobs.sentence_word_counts(spark, out)
+        assert _rows(stored, ["word", "count"]) == _rows(sn.word_count_totals(spark, so_far), ["word", "count"])
+        assert stored.agg(F.max("batch_id")).first()[0] == i
 
 
 def test_retried_batch_replaces_its_own_output(spark, tmp_path):
@@ -79,12 +118,16 @@ def test_status_sketch_stream_equals_batch(spark, odd, tmp_path):
     assert _rows(got, ["row", "bucket", "count"]) == _rows(hh.cms_build(spark, odd), ["row", "bucket", "count"])
 
 
-def test_dedup_stream_keeps_first_arrivals(spark, odd, tmp_path):
-    feed = str(tmp_path / "feed")
-    _split(os.path.join(odd, "status_feed.parquet"), feed, "received_at", 4)
-    out, ckpt = str(tmp_path / "first"), str(tmp_path / "ckpt")
+def test_dedup_stream_corrects_first_arrivals_and_copies(spark, odd, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "first"), str(tmp_path / "ckpt")
+    # The newest messages come first, so later batches bring earlier arrivals; some messages come twice.
+    table = pq.read_table(os.path.join(odd, "status_feed.parquet")).sort_by([("received_at", "descending")])
+    os.makedirs(feed)
+    third = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(max(0, i * third - 60), third + 60), os.path.join(feed, f"part-{i}.parquet"))
     jobs.dedup_statuses(spark, feed, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    cols = ["status_id", "partition", "offset", "received_at"]
+    cols = ["status_id", "partition", "offset", "received_at", "copies", "value"]
     assert _rows(jobs.first_arrivals(spark, out), cols) == _rows(st.status_first_arrivals(spark, odd), cols)
 
 
