@@ -12,47 +12,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The top-level fields the jobs use. Each is read as a variant, so a field of an
-# unexpected type is null on its own instead of making the whole message unreadable.
-FIELDS = ("id", "text", "created_at", "source", "user", "in_reply_to_status_id", "in_reply_to_user_id",
-          "retweeted_status", "place", "entities", "lang")
-STATUS_SCHEMA = T.StructType([T.StructField(name, T.VariantType()) for name in FIELDS]
-                             + [T.StructField("_corrupt", T.StringType())])
-_JSON_TYPES = {"bigint": "BIGINT", "string": "STRING"}
 
+def _object(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
-def typed_field(value: Column, path: str, kind: str) -> Column:
-    """The field at ``path`` if its JSON type is ``kind`` (``bigint`` or ``string``), else null; nothing is converted."""
-    field = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(field) == _JSON_TYPES[kind], F.try_variant_get(value, path, kind))
 
+_LONG, _TEXT = T.LongType(), T.StringType()
+# The fields the jobs use. A field of another type than stated is null alone.
+STATUS_SCHEMA = _object(
+    id=_LONG, text=_TEXT, created_at=_TEXT, source=_TEXT, lang=_TEXT, user=_object(id=_LONG, screen_name=_TEXT),
+    in_reply_to_status_id=_LONG, in_reply_to_user_id=_LONG, retweeted_status=_object(id=_LONG, user=_object(id=_LONG)),
+    place=_object(country_code=_TEXT, full_name=_TEXT),
+    entities=_object(hashtags=T.ArrayType(_object(text=_TEXT)), urls=T.ArrayType(_object(url=_TEXT, expanded_url=_TEXT)),
+                     user_mentions=T.ArrayType(_object(id=_LONG))),
+    delete=_object(status=_object(id=_LONG)))
 
-def _records(value: Column, path: str, **fields: str) -> Column:
-    """An array of objects at ``path`` as structs of typed fields; null if it is not an array."""
-    return F.transform(F.try_variant_get(value, path, "array<variant>"),
-                       lambda x: F.when(x.isNotNull(), F.struct(*[typed_field(x, f"$.{n}", k).alias(n) for n, k in fields.items()])))
+# The message is read as the first field of an object; the second field is only met if the message is one whole JSON value.
+_MESSAGE_SCHEMA = _object(message=STATUS_SCHEMA, whole__=T.BooleanType(), corrupt__=_TEXT)
 
+# Parsing turns a number, object or list into text where text is wanted. A value in which a text field may hold one, or that
+# spells letters as escapes, so that field names are not plain, is read again with its types.
+MISTYPED_TEXT = (r'"(text|created_at|source|lang|screen_name|country_code|full_name|url|expanded_url)"\s*:\s*[^"\sn]'
+                 r'|\\u00[4-7]')
 
-def _object(value: Column, path: str, *fields: Column) -> Column:
-    """A struct of ``fields``, or null where ``path`` holds no JSON object."""
-    return F.when(F.schema_of_variant(F.try_variant_get(value, path, "variant")).startswith("OBJECT"), F.struct(*fields))
 
-
-def _typed_status(s: Column) -> Column:
-    """The parsed message with typed fields."""
-    user, again, place, entities = s["user"], s["retweeted_status"], s["place"], s["entities"]
-    return F.struct(
-        typed_field(s["id"], "$", "bigint").alias("id"),
-        *[typed_field(s[name], "$", "string").alias(name) for name in ("text", "created_at", "source", "lang")],
-        _object(user, "$", typed_field(user, "$.id", "bigint").alias("id"),
-                typed_field(user, "$.screen_name", "string").alias("screen_name")).alias("user"),
-        *[typed_field(s[name], "$", "bigint").alias(name) for name in ("in_reply_to_status_id", "in_reply_to_user_id")],
-        _object(again, "$", typed_field(again, "$.id", "bigint").alias("id"),
-                _object(again, "$.user", typed_field(again, "$.user.id", "bigint").alias("id")).alias("user")).alias("retweeted_status"),
-        _object(place, "$", *[typed_field(place, f"$.{name}", "string").alias(name) for name in ("country_code", "full_name")]).alias("place"),
-        _object(entities, "$", _records(entities, "$.hashtags", text="string").alias("hashtags"),
-                _records(entities, "$.urls", url="string", expanded_url="string").alias("urls"),
-                _records(entities, "$.user_mentions", id="bigint").alias("user_mentions")).alias("entities"))
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A variant as ``kind``; each part of another JSON type is null, nothing is converted."""
+    found = F.schema_of_variant(value)
+    if isinstance(kind, T.StructType):
+        fields = [_typed(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in kind]
+        return F.when(found.startswith("OBJECT"), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda x: _typed(x, kind.elementType))
+    return F.when(found == kind.simpleString().upper(), F.try_variant_get(value, "$", kind.simpleString()))
 
 
 # ISO-8601 date-time with a zone, e.g. 2026-03-02T01:59:32.958Z.
@@ -67,25 +59,27 @@ def iso_timestamp(c: Column) -> Column:
 def parse_status(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add a parsed ``s`` struct, a ``corrupt`` column and an ``is_status`` flag.
 
-    ``corrupt`` holds the raw value when it is null or not a JSON object.
+    ``corrupt`` holds the raw value when it is null or not exactly one JSON
+    object. Of a repeated field the last value counts.
     """
     value = F.col(value_col)
-    parsed = F.from_json(value, STATUS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
-                                                "allowSingleQuotes": "false"})
+    wrapped = F.concat(F.lit('{"message":'), value, F.lit(',"whole__":true}'))
+    parsed = F.from_json(wrapped, _MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "corrupt__", "allowSingleQuotes": "false"})
     # The parse is produced by a one-element generator: a filter on parsed
     # fields then stays above it instead of being pushed down with the
     # parse inlined into every reference, so each value is parsed once.
     out = df.select("*", F.explode(F.array(parsed)).alias("_read"))
-    bad = value.isNull() | ~value.rlike(r"\A\s*\{") | F.col("_read._corrupt").isNotNull()
+    good = F.coalesce(value.rlike(r"\A\s*\{") & F.col("_read.whole__"), F.lit(False))
+    again = F.element_at(F.transform(F.array(F.try_parse_json(value)), lambda v: _typed(v, STATUS_SCHEMA)), 1)
+    message = F.when(value.rlike(MISTYPED_TEXT), F.coalesce(again, F.col("_read.message"))).otherwise(F.col("_read.message"))
     # A corrupt value keeps no partially parsed fields.
-    out = (out.withColumn("_bad", bad)
-           .select(*df.columns, "_bad", F.explode(F.array(F.when(~F.col("_bad"), _typed_status(F.col("_read"))))).alias("s")))
+    out = out.select(*df.columns, good.alias("_good"), F.explode(F.array(F.when(good, message))).alias("s"))
     return (out
-            .withColumn("corrupt", F.when(F.col("_bad"), value))
+            .withColumn("corrupt", F.when(~F.col("_good"), value))
             .withColumn("text", F.col("s.text"))
             .withColumn("status_id", F.col("s.id"))
-            .withColumn("is_status", ~F.col("_bad") & F.col("status_id").isNotNull() & F.col("text").isNotNull())
-            .drop("_bad"))
+            .withColumn("is_status", F.col("status_id").isNotNull() & F.col("text").isNotNull())
+            .drop("_good"))
 
 
 def status_records(feed: DataFrame) -> DataFrame:

@@ -17,6 +17,13 @@ from eddy.sources.trades import classify_trade_lines
     ("", True, (None,) * 4),
     ("[1]", True, (None,) * 4),
     ('{"id":1,"text":"a"', True, (None,) * 4),
+    ('{"id":1,"text":"a"} x', True, (None,) * 4),
+    ('{"id":1,"text":"a"}}', True, (None,) * 4),
+    ('{"id":1,"text":"a"},{"id":2}', True, (None,) * 4),
+    (' {"id":1,"text":"a","user":{"id":1,"id":2,"screen_name":"x"}}\n', False, (1, "a", 2, "x")),
+    ('{"id":1,"text":"a","place":7,"entities":{"urls":3},"user":{"id":2,"screen_name":"x"}}', False, (1, "a", 2, "x")),
+    ('{"id":1,"te\\u0078t":["a"]}', False, (1, None, None, None)),
+    ('{"id":1,"text":"\\u00e9\\u0041"}', False, (1, "éA", None, None)),
 ])
 def test_a_field_of_another_type_is_null_alone(spark, value, corrupt, fields):
     row = parse_status(spark.createDataFrame([(value,)], "value string")).select(
