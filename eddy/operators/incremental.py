@@ -26,15 +26,13 @@ def batch_totals(batched: DataFrame, batch_col: str = "batch_id") -> DataFrame:
 
 def batch_totals_of(per_batch: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Add the running ``total`` to one row per batch with its ``batch_count``."""
-    return ordered_running_sum(per_batch, [], [batch_col], F.col(batch_col), F.col("batch_count"),
-                               out="total", width=BATCH_BLOCK)
+    return ordered_running_sum(per_batch, [], batch_col, F.col("batch_count"), out="total", width=BATCH_BLOCK)
 
 
 def keyed_counts_with_prev(batched: DataFrame, key: str, batch_col: str = "batch_id") -> DataFrame:
     """Per batch and touched key: the new cumulative ``count`` and ``prev_count`` (null if new)."""
     per_batch = batched.groupBy(batch_col, key).agg(F.count(F.lit(1)).alias("_n"))
-    running = ordered_running_sum(per_batch, [key], [batch_col], F.col(batch_col), F.col("_n"),
-                                  out="count", width=BATCH_BLOCK)
+    running = ordered_running_sum(per_batch, [key], batch_col, F.col("_n"), out="count", width=BATCH_BLOCK)
     prev = F.col("count") - F.col("_n")
     return (running.withColumn("prev_count", F.when(prev > 0, prev).cast("long"))
             .select(batch_col, key, "count", "prev_count"))
@@ -62,8 +60,7 @@ def bucket_deltas(changes: DataFrame, key: str, bucket_size: int = 10,
 def histogram_after_batches(deltas: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Per batch and touched bucket, the number of keys in it after the batch (zeros kept)."""
     per = deltas.groupBy(batch_col, "bucket").agg(F.sum("delta").cast("long").alias("_d"))
-    running = ordered_running_sum(per, ["bucket"], [batch_col], F.col(batch_col), F.col("_d"),
-                                  out="words", width=BATCH_BLOCK)
+    running = ordered_running_sum(per, ["bucket"], batch_col, F.col("_d"), out="words", width=BATCH_BLOCK)
     return running.select(batch_col, "bucket", "words")
 
 

@@ -2,18 +2,21 @@
 
 ``single_join`` joins sides on the fields they all share, using the earliest
 row of each side per key. ``timeout_join`` pairs sides only when they arrive
-within a timeout of an entry's first row, and reports every unused row.
+within a timeout of an entry's first row, and reports every unused row;
+``eddy.streaming.timeout_join`` does the same on streams.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eddy.operators.sequence import block_width, ordered_running_sum
+from eddy.operators.folds import fold_in_order
+from eddy.operators.sequence import RANGE_SHIFT, running_in_blocks, write_in_order
 
 
 def common_keys(sides: list[DataFrame], exclude: tuple[str, ...] = ()) -> list[str]:
@@ -70,120 +73,94 @@ JOIN_RESULT = T.StructType([
 ])
 
 
-def _pair_segment(timeout_us: int):
-    """Walk one key's rows in time order and pair sides within the timeout."""
-    import pyarrow as pa
+class Pairing:
+    """Pairs one person's rows, given in order; ``entry`` is the row that waits for the other side.
 
-    names = JOIN_RESULT.fieldNames()
-    arrow_schema = pa.schema([
-        ("kind", pa.string()), ("person_id", pa.int64()), ("gender", pa.string()), ("age", pa.int32()),
-        ("first_us", pa.int64()), ("matched_us", pa.int64()), ("side", pa.string()),
-        ("event_us", pa.int64()), ("value", pa.string()), ("reason", pa.string())])
+    Rows are dicts with person_id, side, t (microseconds) and value; methods
+    return rows of ``JOIN_RESULT``.
+    """
 
-    def run(table):
-        rows = sorted(table.to_pylist(),
-                      key=lambda r: (r["t"], r["side_rank"], r["value"] is None, r["value"] or ""))
-        out = []
-        open_entry = None  # (side, first time, first row)
-        for row in rows:
-            if open_entry is not None and row["t"] - open_entry[1] > timeout_us:
-                out.append(_reject(open_entry[2], "expired"))
-                open_entry = None
-            if open_entry is None:
-                open_entry = (row["side"], row["t"], row)
-            elif row["side"] == open_entry[0]:
-                out.append(_reject(row, "duplicate"))
-            else:
-                first = open_entry[2]
-                g, a = (first, row) if first["side"] == "gender" else (row, first)
-                out.append({"kind": "pair", "person_id": row["person_id"], "gender": g["gender"],
-                            "age": a["age"], "first_us": first["t"], "matched_us": row["t"]})
-                open_entry = None
-        if open_entry is not None:
-            out.append(_reject(open_entry[2], "expired"))
-        return pa.Table.from_pylist([{n: r.get(n) for n in names} for r in out], schema=arrow_schema)
-
-    return run
-
-
-def _reject(row, reason: str) -> dict:
+    def __init__(self, timeout_us: int, entry: dict | None = None):
+        self.timeout_us, self.entry = timeout_us, entry
+
+    def add(self, row: dict) -> list[dict]:
+        out = self.expire() if self.entry and row["t"] - self.entry["t"] > self.timeout_us else []
+        if not self.entry:
+            self.entry = row
+        elif row["side"] == self.entry["side"]:
+            out.append(reject(row, "duplicate"))
+        else:
+            sides = {r["side"]: r["value"] for r in (self.entry, row)}
+            age = None if sides["age"] is None else int(sides["age"])
+            out.append({"kind": "pair", "person_id": row["person_id"], "gender": sides["gender"], "age": age,
+                        "first_us": self.entry["t"], "matched_us": row["t"]})
+            self.entry = None
+        return out
+
+    def expire(self) -> list[dict]:
+        """Give up on the waiting row, if there is one."""
+        out, self.entry = [reject(self.entry, "expired")] if self.entry else [], None
+        return out
+
+
+def reject(row: dict, reason: str) -> dict:
     return {"kind": "reject", "person_id": row["person_id"], "side": row["side"],
             "event_us": row["t"], "value": row["value"], "reason": reason}
 
 
-def key_segments(keyed: DataFrame, timeout_us: int, width: int | None = None) -> DataFrame:
-    """Number each key's runs of rows less than the timeout apart (``segment``), in parallel per time block.
+def both_sides(gender: DataFrame, age: DataFrame) -> DataFrame:
+    """The rows of both sides as person_id, event_time, side and value (text)."""
+    return (gender.select("person_id", "event_time", F.lit("gender").alias("side"), F.col("gender").alias("value"))
+            .unionByName(age.select("person_id", "event_time", F.lit("age").alias("side"), F.col("age").cast("string").alias("value"))))
+
+
+def null_key_rejects(rows: DataFrame) -> DataFrame:
+    """Rows without a person, which can never pair, as rows of ``JOIN_RESULT``."""
+    known = {"kind": F.lit("reject"), "side": F.col("side"), "event_us": F.unix_micros("event_time"), "value": F.col("value"), "reason": F.lit("null_key")}
+    return rows.where("person_id is null").select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in JOIN_RESULT])
+
 
-    A row's predecessor is found inside its (key, time block) or, for the
-    first row of a block, as the last time of the key's previous block in a
-    small per-block table; segment numbers are then a blocked running sum of
-    the gaps. No step gathers all rows of one key.
+def with_times(results: DataFrame) -> DataFrame:
+    return results.select("*", *[F.timestamp_micros(f"{n}_us").alias(f"{n}_time") for n in ("first", "matched", "event")])
+
+
+def key_segments(keyed: DataFrame, timeout_us: int) -> DataFrame:
+    """Number each person's runs of rows less than the timeout apart (``segment``), in parallel per range of rows.
+
+    A row's predecessor is found inside its range or, for the first row of a
+    range, as the last time of the person's previous range in a small table;
+    segment numbers are then a running sum of the gaps. No step gathers all
+    rows of one person.
     """
-    if width is None:
-        width = block_width(keyed, F.col("t"))
-    b = keyed.withColumn("_blk", F.floor(F.col("t") / F.lit(width)).cast("long"))
-    local_prev = F.lag("t").over(Window.partitionBy("person_id", "_blk").orderBy("t", "side_rank"))
-    b = b.withColumn("_prev", local_prev)
-    last = b.groupBy("person_id", "_blk").agg(F.max("t").alias("_last"))
-    before = last.select("person_id", "_blk", F.lag("_last").over(
-        Window.partitionBy("person_id").orderBy("_blk")).alias("_blk_prev"))
-    b = b.join(before, ["person_id", "_blk"])
-    prev = F.coalesce(F.col("_prev"), F.col("_blk_prev"))
-    gap = F.when(prev.isNotNull() & ((F.col("t") - prev) > F.lit(timeout_us)), 1).otherwise(0)
-    flagged = b.withColumn("_gap", gap).drop("_prev", "_blk_prev", "_blk")
-    return (ordered_running_sum(flagged, ["person_id"], ["t", "side_rank"], F.col("t"), F.col("_gap"),
-                                out="segment", width=width)
-            .drop("_gap"))
+    b = write_in_order(keyed, ["person_id", "t"]).withColumn("_range", F.shiftright("_at", RANGE_SHIFT))
+    in_range = Window.partitionBy("person_id", "_range").orderBy("_at")
+    last = b.groupBy("person_id", "_range").agg(F.max("t").alias("_last"))
+    before = last.select("person_id", "_range", F.lag("_last").over(
+        Window.partitionBy("person_id").orderBy("_range")).alias("_range_prev"))
+    b = b.withColumn("_prev", F.lag("t").over(in_range)).join(before, ["person_id", "_range"])
+    gap = F.coalesce(F.col("t") - F.coalesce("_prev", "_range_prev") > timeout_us, F.lit(False)).cast("int")
+    return (running_in_blocks(b, ["person_id"], ["_at"], F.col("_range"), gap, "segment")
+            .select(*keyed.columns, "segment"))
 
 
 def timeout_join(gender: DataFrame, age: DataFrame, timeout_s: int = 30) -> DataFrame:
     """Pairs and rejects of the timeout join of the gender and age sides.
 
-    Rows of one key are cut into segments wherever two consecutive rows are
+    Rows of one person are cut into segments wherever two consecutive rows are
     more than the timeout apart: an entry can never span such a gap, so the
-    segments are paired independently and a busy key is spread over tasks.
+    segments are paired independently and a busy person is spread over tasks.
+    A segment is paired in one pass that remembers only the waiting row.
     """
-    tagged = (gender.select("person_id", "event_time", F.lit("gender").alias("side"), F.lit(0).alias("side_rank"),
-                            F.col("gender").alias("gender"), F.lit(None).cast("int").alias("age"),
-                            F.col("gender").alias("value"))
-              .unionByName(age.select("person_id", "event_time", F.lit("age").alias("side"),
-                                      F.lit(1).alias("side_rank"), F.lit(None).cast("string").alias("gender"),
-                                      F.col("age").alias("age"), F.col("age").cast("string").alias("value"))))
-    null_keys = tagged.where(F.col("person_id").isNull()).select(
-        F.lit("reject").alias("kind"), "person_id", F.lit(None).cast("string").alias("gender"),
-        F.lit(None).cast("int").alias("age"), F.lit(None).cast("long").alias("first_us"),
-        F.lit(None).cast("long").alias("matched_us"), "side", F.unix_micros("event_time").alias("event_us"),
-        "value", F.lit("null_key").alias("reason"))
-    keyed = (tagged.where(F.col("person_id").isNotNull())
-             .withColumn("t", F.unix_micros("event_time")).drop("event_time"))
-    seg = key_segments(keyed, timeout_s * 1_000_000)
-    # Segments of one or two rows (most people) are decided by window functions; only
-    # longer segments, whose pairing depends on the order of several rows, go to Python.
-    in_seg = Window.partitionBy("person_id", "segment")
-    ordered = in_seg.orderBy("t", "side_rank", F.col("value").isNull(), "value")
-    seg = (seg.withColumn("_size", F.count(F.lit(1)).over(in_seg))
-           .withColumn("_rn", F.row_number().over(ordered))
-           .withColumn("_sides", F.max(F.when(F.col("side_rank") == 0, 1).otherwise(0)).over(in_seg)
-                       + F.max(F.when(F.col("side_rank") == 1, 1).otherwise(0)).over(in_seg)))
-    short = seg.where(F.col("_size") <= 2)
-    long_segments = seg.where(F.col("_size") > 2).drop("_size", "_rn", "_sides")
-    paired = long_segments.groupBy("person_id", "segment").applyInArrow(
-        _pair_segment(timeout_s * 1_000_000), JOIN_RESULT)
-    # Two rows of different sides within the timeout pair; otherwise the first row expires
-    # and a second row of the same side is a duplicate.
-    both_sides = F.col("_sides") == 2
-    pairs = (short.where(both_sides)
-             .groupBy("person_id", "segment")
-             .agg(F.max("gender").alias("gender"), F.max("age").alias("age"),
-                  F.min("t").alias("first_us"), F.max("t").alias("matched_us"))
-             .select(F.lit("pair").alias("kind"), "person_id", "gender", "age", "first_us", "matched_us",
-                     F.lit(None).cast("string").alias("side"), F.lit(None).cast("long").alias("event_us"),
-                     F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("reason")))
-    lone = (short.where(~both_sides)
-            .select(F.lit("reject").alias("kind"), "person_id", F.lit(None).cast("string").alias("gender"),
-                    F.lit(None).cast("int").alias("age"), F.lit(None).cast("long").alias("first_us"),
-                    F.lit(None).cast("long").alias("matched_us"), "side", F.col("t").alias("event_us"), "value",
-                    F.when(F.col("_rn") == 1, F.lit("expired")).otherwise(F.lit("duplicate")).alias("reason")))
-    both = paired.unionByName(pairs).unionByName(lone).unionByName(null_keys)
-    return both.select("*", *[F.timestamp_micros(f"{n}_us").alias(f"{n}_time")
-                              for n in ("first", "matched", "event")])
+    timeout_us = timeout_s * 1_000_000
+
+    def pair(rows: Iterator[dict]) -> Iterator[dict]:
+        pairing = Pairing(timeout_us)
+        for row in rows:
+            yield from pairing.add(row)
+        yield from pairing.expire()
+
+    rows = both_sides(gender, age)
+    keyed = rows.where("person_id is not null").withColumn("t", F.unix_micros("event_time")).drop("event_time")
+    paired = fold_in_order(key_segments(keyed, timeout_us), ["person_id", "segment"],
+                           ["t", F.desc("side"), F.asc_nulls_last("value")], pair, JOIN_RESULT)
+    return with_times(paired.unionByName(null_key_rejects(rows)))

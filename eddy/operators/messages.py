@@ -30,8 +30,7 @@ def assign_batches(messages: DataFrame, per_partition: int, partition_col: str =
     if per_partition < 1:
         raise ValueError("per_partition must be at least 1")
     # Offsets are unique within a partition, so blocks of this many offsets hold at most as many rows.
-    numbered = ordered_row_number(messages, [partition_col], [offset_col], F.col(offset_col), out="_i",
-                                  width=TARGET_BLOCK_ROWS)
+    numbered = ordered_row_number(messages, [partition_col], offset_col, out="_i", width=TARGET_BLOCK_ROWS)
     return (numbered.withColumn(out, F.ceil(F.col("_i") / F.lit(per_partition)).cast("long"))
             .drop("_i"))
 

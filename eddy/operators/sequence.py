@@ -56,25 +56,15 @@ def number_in_order(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str
     return rows.join(starts, same).select(*df.columns, (F.col("_at") + F.col("_shift")).alias(out), size)
 
 
-def block_width(df: DataFrame, order_value: Column, target_rows: int = TARGET_BLOCK_ROWS) -> int:
-    """Width of the ordering range that holds about ``target_rows`` rows."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_value).alias("lo"),
-                 F.max(order_value).alias("hi")).first()
-    if not row or not row["n"]:
-        return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, span * target_rows // int(row["n"]))
-
-
-def _running(df: DataFrame, keys: Sequence[str], order_cols: Sequence, order_value: Column,
-             value: Column | None, out: str, width: int | None, target_rows: int) -> DataFrame:
+def running_in_blocks(df: DataFrame, keys: Sequence[str], order_cols: Sequence, block: Column, value: Column, out: str) -> DataFrame:
+    """Sum of ``value`` over the rows of the key up to and including this one.
+
+    ``block`` is a long that never decreases along ``order_cols``. Each
+    (key, block) is summed by itself and the totals of earlier blocks are added.
+    """
     keys = list(keys)
-    if width is None:
-        width = block_width(df, order_value, target_rows)
     blk = "_blk"
-    b = df.withColumn(blk, F.floor(order_value / F.lit(width)).cast("long"))
-    v = F.lit(1).cast("long") if value is None else value
-    b = b.withColumn("_v", v)
+    b = df.withColumn(blk, block).withColumn("_v", value.cast("long"))
     local_w = (Window.partitionBy(*keys, blk).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.withColumn("_loc", F.sum("_v").over(local_w))
@@ -90,19 +80,12 @@ def _running(df: DataFrame, keys: Sequence[str], order_cols: Sequence, order_val
             .drop("_base", "_loc", "_v", blk, *[f"_r_{c}" for c in keys + [blk]]))
 
 
-def ordered_row_number(df: DataFrame, keys: Sequence[str], order_cols: Sequence, order_value: Column,
-                       out: str = "seq", width: int | None = None,
-                       target_rows: int = TARGET_BLOCK_ROWS) -> DataFrame:
-    """1-based position of each row within its key, in ``order_cols`` order.
-
-    ``order_value`` is a long that never decreases along ``order_cols``
-    (usually the first ordering column); it decides the blocks.
-    """
-    return _running(df, keys, order_cols, order_value, None, out, width, target_rows)
+def ordered_row_number(df: DataFrame, keys: Sequence[str], order_col: str, out: str = "seq",
+                       width: int = TARGET_BLOCK_ROWS) -> DataFrame:
+    """1-based position of each row within its key, for a dense ``order_col`` without ties: a block spans ``width`` of its values."""
+    return ordered_running_sum(df, keys, order_col, F.lit(1), out, width)
 
 
-def ordered_running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence, order_value: Column,
-                        value: Column, out: str = "running", width: int | None = None,
-                        target_rows: int = TARGET_BLOCK_ROWS) -> DataFrame:
-    """Sum of ``value`` over the rows of the key up to and including this one."""
-    return _running(df, keys, order_cols, order_value, value.cast("long"), out, width, target_rows)
+def ordered_running_sum(df: DataFrame, keys: Sequence[str], order_col: str, value: Column, out: str, width: int) -> DataFrame:
+    """Sum of ``value`` over the rows of the key up to and including this one, for a dense ``order_col``."""
+    return running_in_blocks(df, keys, [order_col], F.floor(F.col(order_col) / F.lit(width)).cast("long"), value, out)

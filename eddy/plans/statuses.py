@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.text import full_match, split_keep_empty, terms
+from eddy.operators.deletions import arrivals_and_notices, merge_notices, remaining_statuses
 from eddy.operators.entities import extract_entities
 from eddy.operators.graph import reach_counts
 from eddy.operators.incremental import keyed_counts_with_prev
@@ -64,6 +65,15 @@ def status_first_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("status_id", "f.partition", "f.offset", "f.received_at", "copies", "f.value"))
 
 
+def statuses_after_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each status that no deletion notice of the feed names: status_id, screen_name, text, received_at.
+
+    The streaming form, which also removes statuses already written, is
+    ``eddy.streaming.jobs.keep_undeleted_statuses``.
+    """
+    return remaining_statuses(merge_notices(arrivals_and_notices(feed(spark, base_dir))))
+
+
 def function_upper_case(spark: SparkSession, base_dir: str, pattern: str = "[a-z]+_[a-z]+") -> DataFrame:
     """Statuses whose author name matches ``pattern`` in full, with the name upper-cased."""
     s = statuses(spark, base_dir).where(F.col("screen_name").isNotNull())

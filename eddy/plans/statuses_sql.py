@@ -47,6 +47,13 @@ c AS (SELECT status_id, count(*)::BIGINT AS copies FROM st GROUP BY ALL)
 SELECT d.status_id, d."partition", d."offset", d.received_at, c.copies, d.value FROM d JOIN c USING (status_id)
 """
 
+STATUSES_AFTER_DELETIONS_SQL = f"""
+WITH {_STATUS},
+gone AS (SELECT json_extract(value, '$.delete.status.id')::BIGINT AS status_id FROM o
+         WHERE is_obj AND json_type(value, '$.delete.status.id') IN ('BIGINT', 'UBIGINT'))
+SELECT status_id, s.user.screen_name AS screen_name, text, received_at FROM d ANTI JOIN gone USING (status_id)
+"""
+
 FUNCTION_UPPER_CASE_SQL = f"""
 WITH {_STATUS}
 SELECT status_id, s.user.screen_name AS screen_name, upper(s.user.screen_name) AS upper_name, text

@@ -9,6 +9,7 @@ DataFrame code the batch jobs use.
 
 * ``ingest_words``: every message of the word stream once, with deliveries.
 * ``dedup_statuses``: first arrival and number of copies of each status id.
+* ``keep_undeleted_statuses``: the statuses that no deletion notice names.
 * ``count_sentence_words``: all-time word counts of the sentence stream.
 * ``trending_hashtags``: top hashtags of each sliding window of creation time.
 * ``rolling_top_words``: top words of each sliding window of event time.
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.text import normalize, split_drop_trailing, split_whitespace
 from eddy.operators import sketches
+from eddy.operators.deletions import arrivals_and_notices, merge_notices, remaining_statuses
 from eddy.operators.incremental import batch_totals_of, count_histogram
 from eddy.operators.messages import MESSAGE_KEY, distinct_messages, message_deliveries
 from eddy.operators.ranking import top_n_per_group
@@ -47,7 +49,7 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _start(df: DataFrame, checkpoint: str, each_batch,
+def start_query(df: DataFrame, checkpoint: str, each_batch,
            available_now: bool = True, every: str = "1 minute") -> StreamingQuery:
     writer = (df.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(each_batch))
@@ -73,7 +75,7 @@ def ingest_words(spark: SparkSession, source: str, table: str, checkpoint: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         landed.update(message_deliveries(batch), batch_id, merge)
 
-    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each,
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each,
                   available_now=available_now)
 
 
@@ -127,7 +129,7 @@ def dedup_statuses(spark: SparkSession, source: str, table: str, checkpoint: str
         first.update(merge(fresh.withColumn("copies", F.lit(1).cast("long"))), batch_id, merge)
         carried.unpersist()
 
-    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
 def first_arrivals(spark: SparkSession, table: str) -> DataFrame:
@@ -135,6 +137,30 @@ def first_arrivals(spark: SparkSession, table: str) -> DataFrame:
     return KeyedTable(spark, f"{table}/statuses", key_parts(["status_id"])).read(FIRST_ARRIVALS)
 
 
+UNDELETED = ("status_id long, first struct<received_at:timestamp,partition:int,offset:long,screen_name:string,text:string>, "
+             "deleted boolean")
+
+
+def keep_undeleted_statuses(spark: SparkSession, source: str, table: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the statuses that no deletion notice names.
+
+    A notice removes a status already written, and its mark keeps out copies
+    that come later, however late.
+    """
+    known = KeyedTable(spark, table, key_parts(["status_id"]))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        known.update(merge_notices(arrivals_and_notices(batch)), batch_id, merge_notices)
+
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+
+
+def undeleted_statuses(spark: SparkSession, table: str) -> DataFrame:
+    """status_id, screen_name, text and received_at of the statuses kept as of the newest batch."""
+    return remaining_statuses(KeyedTable(spark, table, key_parts(["status_id"])).read(UNDELETED))
+
+
 SENTENCE_WORDS = "word string, count long, batch_id long"
 
 
@@ -152,7 +178,7 @@ def count_sentence_words(spark: SparkSession, source: str, table: str, checkpoin
         words = fresh.select(F.explode(split_drop_trailing(F.col("sentence"))).alias("word"))
         counts.update(words.groupBy("word").agg(F.count(F.lit(1)).alias("count")).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, merge)
 
-    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
 def sentence_word_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -195,7 +221,7 @@ def trending_hashtags(spark: SparkSession, source: str, table: str, checkpoint:
         write_batch(slot_counts(tags, "created_at", ["hashtag"], slide_s), batch_id, f"{table}/slots")
         _rank_touched_windows(spark, table, batch_id, "hashtag", "statuses", length_s, slide_s, n)
 
-    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
 def rolling_top_words(spark: SparkSession, source: str, table: str, checkpoint: str, length_s: int = 9,
@@ -209,7 +235,7 @@ def rolling_top_words(spark: SparkSession, source: str, table: str, checkpoint:
         write_batch(slot_counts(w, "event_time", ["word"], slide_s), batch_id, f"{table}/slots")
         _rank_touched_windows(spark, table, batch_id, "word", "count", length_s, slide_s, n)
 
-    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
 def count_words(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -221,7 +247,7 @@ def count_words(spark: SparkSession, source: str, table: str, checkpoint: str,
         w = new_messages(distinct_messages(batch), batch_id, log)
         write_batch(w.groupBy("word").agg(F.count(F.lit(1)).alias("count")), batch_id, f"{table}/counts")
 
-    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
 def stored_word_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -248,7 +274,7 @@ def sum_trade_volumes(spark: SparkSession, source: str, table: str, checkpoint:
         volumes = trades.groupBy(F.lower("symbol").alias("symbol")).agg(F.sum("shares").alias("volume"))
         write_batch(volumes, batch_id, f"{table}/volumes")
 
-    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
 def stored_volumes(spark: SparkSession, table: str) -> DataFrame:
@@ -273,7 +299,7 @@ def status_sketch(spark: SparkSession, source: str, stop_words: DataFrame, table
                  .join(stop, "word", "left_anti"))
         write_batch(sketches.build(items, "word", spec).where(F.col("count") > 0), batch_id, f"{table}/cells")
 
-    return _start(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
 def read_sketch(spark: SparkSession, table: str, spec: sketches.CountMinSpec) -> DataFrame:

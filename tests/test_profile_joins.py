@@ -2,10 +2,13 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
+from pyspark.sql import types as T
 
-from eddy.operators.joins import timeout_join
+from eddy.operators.folds import fold_in_order
+from eddy.operators.joins import key_segments, timeout_join
 from eddy.operators.ranking import merge_rankings
 from eddy.plans import profiles
 from tests.oracle import duckdb_rows
@@ -106,24 +109,35 @@ def test_merge_rankings_rejects_null_keys_and_negative_counts(spark):
         merge_rankings(bad, "word", "count", "seq").collect()
 
 
-def test_segments_do_not_depend_on_block_width(spark):
-    from eddy.operators.joins import key_segments
-
-    # One busy key with gaps around the timeout, and a quiet key; times in microseconds.
-    times = [0, 10, 40, 41, 100, 131, 131, 200, 229, 260, 1000]
-    rows = [(1, t * 1_000_000, i % 2) for i, t in enumerate(times)] + [(2, 5_000_000, 0)]
-    df = spark.createDataFrame(rows, "person_id long, t long, side_rank int")
-
-    def segs(width):
-        return sorted((r.person_id, r.t, r.side_rank, r.segment) for r in key_segments(df, 30_000_000, width).collect())
-    want = []
-    for key in (1, 2):
-        ts = sorted((t, s) for p, t, s in rows if p == key)
-        seg, prev = 0, None
-        for t, s in ts:
-            if prev is not None and t - prev > 30_000_000:
-                seg += 1
-            want.append((key, t, s, seg))
-            prev = t
-    for width in (7_000_000, 50_000_000, 10 ** 12):
-        assert segs(width) == sorted(want), width
+def test_segments_of_a_busy_person_span_ranges(spark):
+    # One busy person with gaps around the timeout, spread over several ranges; times in microseconds.
+    rng = random.Random(3)
+    times = sorted(rng.randrange(40_000) for _ in range(2000)) + [10 ** 6]
+    rows = [(1, t * 1_000_000) for t in times] + [(2, 5_000_000)]
+    df = spark.createDataFrame(rows, "person_id long, t long")
+    want, seg = [(2, 5_000_000, 0)], 0
+    for prev, t in zip([times[0], *times], times):
+        seg += t - prev > 30
+        want.append((1, t * 1_000_000, seg))
+    assert seg > 100
+    assert sorted(tuple(r) for r in key_segments(df, 30_000_000).collect()) == sorted(want)
+
+
+def test_a_fold_carries_its_state_over_batches(spark):
+    """The longest rise per key, against a plain loop, for one key with most of the rows and for null."""
+    rng = random.Random(8)
+    rows = [(rng.choice([1, 1, 1, 1, 2, None]), i, rng.randrange(100)) for i in range(30_000)]
+
+    def longest_rise(values):
+        best, run, last, key = 0, 0, None, None
+        for row in values:
+            run = run + 1 if last is not None and row["v"] > last else 1
+            best, last, key = max(best, run), row["v"], row["k"]
+        yield {"k": key, "rise": best}
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("rise", T.LongType())])
+    df = spark.createDataFrame(rng.sample(rows, len(rows)), "k long, i long, v long")
+    got = {r["k"]: r["rise"] for r in fold_in_order(df, ["k"], ["i"], longest_rise, schema).collect()}
+    assert got == {k: next(longest_rise({"k": a, "v": v} for a, _, v in rows if a == k))["rise"] for k in (1, 2, None)}
+    doubled = fold_in_order(df, ["k"], ["i"], lambda values: ({"k": r["k"], "rise": 2 * r["v"]} for r in values), schema)
+    assert doubled.count() == len(rows) and fold_in_order(df.limit(0), ["k"], ["i"], longest_rise, schema).count() == 0

@@ -11,6 +11,7 @@ CASES = [
     (statuses.status_json_parse, statuses_sql.STATUS_JSON_PARSE_SQL),
     (statuses.status_fields, statuses_sql.STATUS_FIELDS_SQL),
     (statuses.status_first_arrivals, statuses_sql.STATUS_DEDUP_STREAM_SQL),
+    (statuses.statuses_after_deletions, statuses_sql.STATUSES_AFTER_DELETIONS_SQL),
     (statuses.function_upper_case, statuses_sql.FUNCTION_UPPER_CASE_SQL),
     (statuses.keyword_status_tap, statuses_sql.KEYWORD_STATUS_TAP_SQL),
     (statuses.status_word_count, statuses_sql.STATUS_WORD_COUNT_SQL),

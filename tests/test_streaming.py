@@ -1,5 +1,6 @@
 """Streaming forms: stream equals batch, restarts resume, replays and retried batches count once."""
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eddy.operators.joins import timeout_join
 from eddy.plans import heavy_hitters as hh
 from eddy.plans import sentences as sn
 from eddy.plans import statuses as st
@@ -15,6 +17,7 @@ from eddy.plans import words as wd
 from eddy.sources.tables import read_table
 from eddy.streaming import batch_table, jobs
 from eddy.streaming.keyed_table import KeyedTable
+from eddy.streaming.timeout_join import join_profiles, joined_profiles
 
 
 def _split(src_file: str, out_dir: str, order_col: str, parts: int) -> list:
@@ -182,3 +185,45 @@ def test_stored_volumes_equal_batch(spark, odd, tmp_path):
     jobs.sum_trade_volumes(spark, feed, out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
     want = tr.symbol_volumes(tr.trade_csv_ingest(spark, odd))
     assert _rows(jobs.stored_volumes(spark, out), ["symbol", "volume"]) == _rows(want, ["symbol", "volume"])
+
+
+def test_timeout_join_stream_equals_batch_over_restarts(spark, odd, tmp_path):
+    feeds = {name: str(tmp_path / name) for name in ("gender_events", "age_events")}
+    tables = {name: pq.read_table(os.path.join(odd, f"{name}.parquet")).sort_by("event_time") for name in feeds}
+    times = sorted(t for table in tables.values() for t in table["event_time"].to_pylist())
+    ends = [times[len(times) // 3], times[2 * len(times) // 3], times[-1]]
+    out, ckpt, start = str(tmp_path / "joined"), str(tmp_path / "ckpt"), None
+    for i, end in enumerate(ends):
+        for name, feed in feeds.items():
+            os.makedirs(feed, exist_ok=True)
+            seen = tables[name]["event_time"].to_pylist()
+            mine = [k for k, t in enumerate(seen) if (start is None or t > start) and t <= end]
+            # Rows of one delivery are in no order.
+            pq.write_table(tables[name].take(mine[::-1]), os.path.join(feed, f"part-{i}.parquet"))
+        start = end
+        join_profiles(spark, feeds["gender_events"], feeds["age_events"], out, ckpt, late_s=60).awaitTermination()
+    # A last row, made up for the test, a day later lets all others expire; it waits itself.
+    last = tables["gender_events"].slice(0, 1).to_pylist()[0] | {"person_id": -1, "event_time": times[-1] + dt.timedelta(days=1)}
+    pq.write_table(pa.Table.from_pylist([last], tables["gender_events"].schema), os.path.join(feeds["gender_events"], "part-9.parquet"))
+    join_profiles(spark, feeds["gender_events"], feeds["age_events"], out, ckpt, late_s=60).awaitTermination()
+    want = timeout_join(read_table(spark, odd, "gender_events"), read_table(spark, odd, "age_events"))
+    rows = lambda df: sorted(map(str, df.select(*want.columns).collect()))
+    assert rows(joined_profiles(spark, out)) == rows(want)
+
+
+def test_deletion_notices_act_in_any_order(spark, tmp_path):
+    # Made-up messages. Status 1 is deleted before it comes, 2 between its copies, 3 after; 4 stays, with its earliest text.
+    status = lambda i, text: f'{{"id":{i},"text":"{text}","user":{{"screen_name":"u{i}"}}}}'
+    notice = lambda i: f'{{"delete":{{"status":{{"id":{i}}}}}}}'
+    batches = [[notice(1), status(2, "a"), status(3, "b"), status(4, "new")], [status(1, "c"), notice(2), notice(9), '{"delete":{"status":{"id":"4"}}}'],
+               [notice(3), status(2, "a"), status(1, "c"), status(4, "old")]]
+    feed, out, ckpt, offset = tmp_path / "feed", str(tmp_path / "kept"), str(tmp_path / "ckpt"), 0
+    for i, values in enumerate(batches):
+        rows = [(0, offset + k, dt.datetime(2026, 3, 2, 12 - i), v) for k, v in enumerate(values)]
+        offset += len(values)
+        spark.createDataFrame(rows, "partition int, offset long, received_at timestamp, value string").coalesce(1).write.mode("append").parquet(str(feed))
+        jobs.keep_undeleted_statuses(spark, str(feed), out, ckpt).awaitTermination()
+        os.makedirs(tmp_path / str(i))
+        spark.read.parquet(str(feed)).write.parquet(str(tmp_path / str(i) / "status_feed.parquet"))
+        assert _rows(jobs.undeleted_statuses(spark, out), ["*"]) == _rows(st.statuses_after_deletions(spark, str(tmp_path / str(i))), ["*"])
+    assert _rows(jobs.undeleted_statuses(spark, out), ["status_id", "screen_name", "text"]) == [(4, "u4", "old")]
