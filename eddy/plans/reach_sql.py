@@ -23,3 +23,10 @@ WITH {_EDGES},
 r AS (SELECT request_id, any_value(args) AS url FROM rpc_requests WHERE function = 'reach' GROUP BY ALL)
 SELECT r.request_id, r.url, coalesce(c.reach, 0)::BIGINT AS reach FROM r LEFT JOIN c ON c.url = r.url
 """
+
+REACH_GROWTH_SQL = """
+WITH f AS (SELECT DISTINCT user_name, follower_name FROM follows),
+r AS (SELECT url, follower_name, min(shared_at) AS reached_at FROM shares JOIN f USING (user_name) GROUP BY ALL),
+h AS (SELECT url, date_trunc('hour', reached_at) AS hour, count(*) AS new_followers FROM r GROUP BY ALL)
+SELECT url, hour, new_followers, (sum(new_followers) OVER (PARTITION BY url ORDER BY hour))::BIGINT AS reach FROM h
+"""

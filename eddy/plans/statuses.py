@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.text import full_match, split_keep_empty, terms
+from eddy.operators.components import connected_components
 from eddy.operators.deletions import arrivals_and_notices, merge_notices, remaining_statuses
 from eddy.operators.entities import extract_entities
 from eddy.operators.graph import reach_counts
@@ -157,17 +158,52 @@ def trending_hashtags(spark: SparkSession, base_dir: str, length_s: int = 3600,
         "window_end", "rank", "hashtag", F.col("statuses").cast("long"))
 
 
+def _reach_of(items: DataFrame, item: str, follows: DataFrame) -> DataFrame:
+    """Per ``item`` posted by accounts (``user_name``, may be null): the accounts and their distinct followers."""
+    # The items feed three parts of the job; writing them once parses the feed once.
+    items = materialize(items.where(F.col(item).isNotNull()).withColumnRenamed(item, "url"), "posted-items")
+    counts = reach_counts(items.where(F.col("user_name").isNotNull()), follows)
+    return (items.select("url").distinct().join(counts, "url", "left")
+            .select(F.col("url").alias(item), F.coalesce("sharers", F.lit(0)).cast("long").alias("sharers"),
+                    F.coalesce("reach", F.lit(0)).cast("long").alias("reach")))
+
+
 def url_reach_from_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reach of every link posted in statuses: distinct followers of the accounts that posted it."""
-    s = statuses(spark, base_dir)
-    links = s.select(F.explode(F.transform(F.coalesce(F.col("entities.urls"), F.array()),
-                                           lambda u: F.coalesce(u["expanded_url"], u["url"]))).alias("url"),
-                     F.col("screen_name").alias("user_name"))
-    # The links feed three parts of the job; writing them once parses the feed once.
-    links = materialize(links.where(F.col("url").isNotNull()), "status_links")
-    sharers = links.where(F.col("user_name").isNotNull())
-    counts = reach_counts(sharers, read_table(spark, base_dir, "follows"))
-    all_links = links.select("url").distinct()
-    return (all_links.join(counts, "url", "left")
-            .select("url", F.coalesce("sharers", F.lit(0)).cast("long").alias("sharers"),
-                    F.coalesce("reach", F.lit(0)).cast("long").alias("reach")))
+    links = statuses(spark, base_dir).select(
+        F.explode(F.transform(F.coalesce(F.col("entities.urls"), F.array()), lambda u: F.coalesce(u["expanded_url"], u["url"]))).alias("url"),
+        F.col("screen_name").alias("user_name"))
+    return _reach_of(links, "url", read_table(spark, base_dir, "follows"))
+
+
+def hashtag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reach of every hashtag, in lower case: distinct followers of the accounts that used it in a status."""
+    tags = statuses(spark, base_dir).select(
+        F.explode(F.transform(F.coalesce(F.col("entities.hashtags"), F.array()), lambda h: F.lower(h["text"]))).alias("hashtag"),
+        F.col("screen_name").alias("user_name"))
+    return _reach_of(tags, "hashtag", read_table(spark, base_dir, "follows")).withColumnRenamed("sharers", "accounts")
+
+
+def thread_members(found: DataFrame) -> DataFrame:
+    """``status_id, thread_id, user_id`` of distinct statuses, grouped by following replies.
+
+    Replies to the same status belong together even if that status is not
+    there. A thread is named by its smallest status.
+    """
+    answered = F.when(F.col("reply_to_status_id") > 0, F.col("reply_to_status_id"))
+    found = materialize(found.select("status_id", F.coalesce(answered, "status_id").alias("answered"), "user_id"), "replies")
+    groups = connected_components(found.select("status_id", "answered"))
+    members = found.join(groups, F.col("status_id") == F.col("node")).select("status_id", "component", "user_id")
+    names = members.groupBy("component").agg(F.min("status_id").alias("thread_id"))
+    return members.join(names, "component").select("status_id", "thread_id", "user_id")
+
+
+def reply_threads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and number of authors of every conversation: thread_id, statuses, authors."""
+    members = thread_members(statuses(spark, base_dir))
+    return members.groupBy("thread_id").agg(F.count(F.lit(1)).alias("statuses"), F.count_distinct("user_id").alias("authors"))
+
+
+def write_status_threads(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write every status id with its thread."""
+    thread_members(statuses(spark, base_dir)).select("status_id", "thread_id").write.mode("overwrite").parquet(path)

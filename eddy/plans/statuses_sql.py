@@ -133,3 +133,22 @@ sc AS (SELECT url, count(*)::BIGINT AS sharers FROM sh GROUP BY ALL)
 SELECT lu.url, coalesce(sc.sharers, 0)::BIGINT AS sharers, coalesce(rc.reach, 0)::BIGINT AS reach
 FROM lu LEFT JOIN sc USING (url) LEFT JOIN rc USING (url)
 """
+
+HASHTAG_REACH_SQL = f"""
+WITH {_STATUS},
+t AS (SELECT lower(unnest(s.entities.hashtags).text) AS hashtag, s.user.screen_name AS user_name FROM d),
+f AS (SELECT DISTINCT user_name, follower_name FROM follows)
+SELECT hashtag, count(DISTINCT t.user_name)::BIGINT AS accounts, count(DISTINCT follower_name)::BIGINT AS reach
+FROM t LEFT JOIN f USING (user_name) WHERE hashtag IS NOT NULL GROUP BY ALL
+"""
+
+REPLY_THREADS_SQL = f"""
+WITH RECURSIVE {_STATUS},
+e AS MATERIALIZED (
+    SELECT status_id AS id, CASE WHEN s.in_reply_to_status_id > 0 THEN s.in_reply_to_status_id ELSE status_id END AS answered,
+           s.user.id AS author FROM d),
+links AS MATERIALIZED (SELECT id AS a, answered AS b FROM e UNION SELECT answered, id FROM e),
+walk AS (SELECT id AS origin, id AS place FROM e UNION SELECT origin, b FROM walk JOIN links ON place = a),
+t AS (SELECT e.id, e.author, min(w.origin) AS thread_id FROM e JOIN walk w ON w.place = e.id GROUP BY ALL)
+SELECT thread_id, count(*)::BIGINT AS statuses, count(DISTINCT author)::BIGINT AS authors FROM t GROUP BY ALL
+"""

@@ -202,3 +202,18 @@ def word_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
     msgs = message_deliveries(read_table(spark, base_dir, "word_events"))
     return msgs.select("partition", "offset", "event_time", "ingest_time", "word", "deliveries")
+
+
+def replay_audit(landed: DataFrame, per_partition: int = 3) -> DataFrame:
+    """Per batch, the deliveries, messages and replays of landed messages (one row each, with ``deliveries``).
+
+    Works on ``word_stream_ingest`` and on the table that its stream keeps.
+    """
+    batched = assign_batches(landed.select("partition", "offset", "deliveries"), per_partition)
+    return (batched.groupBy("batch_id").agg(F.sum("deliveries").alias("delivered"), F.count(F.lit(1)).alias("new_messages"))
+            .withColumn("replays", F.col("delivered") - F.col("new_messages")))
+
+
+def word_stream_replay_audit(spark: SparkSession, base_dir: str, per_partition: int = 3) -> DataFrame:
+    """Messages delivered, new messages and replays per batch of the word stream."""
+    return replay_audit(word_stream_ingest(spark, base_dir), per_partition)

@@ -141,3 +141,10 @@ SELECT "partition", "offset", any_value(event_time) AS event_time, any_value(ing
        any_value(word) AS word, count(*)::BIGINT AS deliveries
 FROM word_events GROUP BY "partition", "offset"
 """
+
+WORD_STREAM_REPLAY_AUDIT_SQL = _BATCHES + """,
+n AS (SELECT "partition", "offset", count(*) AS deliveries FROM word_events GROUP BY ALL)
+SELECT batch_id, sum(deliveries)::BIGINT AS delivered, count(*)::BIGINT AS new_messages,
+       (sum(deliveries) - count(*))::BIGINT AS replays
+FROM b JOIN n USING ("partition", "offset") GROUP BY ALL
+"""

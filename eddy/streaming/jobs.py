@@ -282,10 +282,14 @@ def stored_volumes(spark: SparkSession, table: str) -> DataFrame:
     return sum_by_key(read_batches(spark, f"{table}/volumes"), ["symbol"], ["volume"])
 
 
+# Words each batch of the sketch stream remembers: fewer have over a hundredth of its occurrences.
+CANDIDATES = 100
+
+
 def status_sketch(spark: SparkSession, source: str, stop_words: DataFrame, table: str, checkpoint: str,
                   spec: sketches.CountMinSpec, min_length: int = 3, max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Add each batch's status words to a Count-Min sketch kept as per-batch cell deltas.
+    """Add each batch's status words to a Count-Min sketch kept as per-batch cell deltas, with its commonest words.
 
     ``stop_words`` is the raw stop-word lines table. A replayed batch
     rewrites its own delta, so the sketch (``read_sketch``) never counts it twice.
@@ -297,11 +301,24 @@ def status_sketch(spark: SparkSession, source: str, stop_words: DataFrame, table
         items = (s.select(F.explode(split_whitespace(F.col("text"))).alias("token"))
                  .select(normalize("token").alias("word")).where(F.length("word") >= min_length)
                  .join(stop, "word", "left_anti"))
-        write_batch(sketches.build(items, "word", spec).where(F.col("count") > 0), batch_id, f"{table}/cells")
+        counts = items.groupBy("word").agg(F.count(F.lit(1)).alias("n")).persist()
+        write_batch(sketches.build(counts, "word", spec, weight_col="n").where(F.col("count") > 0), batch_id, f"{table}/cells")
+        write_batch(counts.orderBy(F.desc("n"), "word").limit(CANDIDATES).select("word"), batch_id, f"{table}/candidates")
+        counts.unpersist()
 
     return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
+def stored_top_words(spark: SparkSession, table: str, spec: sketches.CountMinSpec, k: int = 10) -> DataFrame:
+    """The ``k`` words with the highest estimates as of the last batch, without reading a status: rank, word, estimate.
+
+    A word with a hundredth of all occurrences has as large a share of some
+    batch and is remembered there, so only rarer words can be missed.
+    """
+    words = read_batches(spark, f"{table}/candidates").select("word")
+    return sketches.top_k(words, "word", read_sketch(spark, table, spec), spec, k)
+
+
 def read_sketch(spark: SparkSession, table: str, spec: sketches.CountMinSpec) -> DataFrame:
     """The sketch as of the last committed batch: every cell, zeros included."""
     deltas = sum_by_key(read_batches(spark, f"{table}/cells"), ["row", "bucket"], ["count"])

@@ -19,6 +19,8 @@ CASES = [
     (statuses.status_entities, statuses_sql.EXTRACT_ENTITIES_SQL),
     (statuses.top_entities, statuses_sql.TOP_ENTITIES_SQL),
     (statuses.trending_hashtags, statuses_sql.TRENDING_HASHTAGS_SQL),
+    (statuses.hashtag_reach, statuses_sql.HASHTAG_REACH_SQL),
+    (statuses.reply_threads, statuses_sql.REPLY_THREADS_SQL),
     (statuses.url_reach_from_statuses, statuses_sql.URL_REACH_FROM_STATUSES_SQL),
 ]
 

@@ -56,6 +56,8 @@ def test_word_ingest_lands_each_message_once(spark, odd, tmp_path):
     jobs.ingest_words(spark, feed, out, ckpt).awaitTermination()
     pq.write_table(pa.concat_tables([table, table.slice(0, 25)]), str(tmp_path / "word_events.parquet"))
     assert _rows(jobs.landed_messages(spark, out), cols) == _rows(wd.word_stream_ingest(spark, str(tmp_path)), cols)
+    audit = ["batch_id", "delivered", "new_messages", "replays"]
+    assert _rows(wd.replay_audit(jobs.landed_messages(spark, out)), audit) == _rows(wd.word_stream_replay_audit(spark, str(tmp_path)), audit)
 
 
 def test_keyed_table_changes_only_touched_parts_and_survives_retries(spark, tmp_path):
@@ -119,6 +121,12 @@ def test_status_sketch_stream_equals_batch(spark, odd, tmp_path):
     jobs.status_sketch(spark, feed, stop, out, ckpt, hh.STATUS_SKETCH, max_files_per_trigger=1).awaitTermination()
     got = jobs.read_sketch(spark, out, hh.STATUS_SKETCH)
     assert _rows(got, ["row", "bucket", "count"]) == _rows(hh.cms_build(spark, odd), ["row", "bucket", "count"])
+    # Top words come from the sketch alone; none that is left out may be far commoner than one returned.
+    top = {r["word"]: r["estimate"] for r in jobs.stored_top_words(spark, out, hh.STATUS_SKETCH).collect()}
+    true = {r["word"]: r["true_count"] for r in hh.item_counts(spark, odd).collect()}
+    allowed = 0.02 * sum(true.values())
+    assert len(top) == 10 and all(true[w] <= e <= true[w] + allowed for w, e in top.items())
+    assert max(n for w, n in true.items() if w not in top) <= min(true[w] for w in top) + allowed
 
 
 def test_dedup_stream_corrects_first_arrivals_and_copies(spark, odd, tmp_path):

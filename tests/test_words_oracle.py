@@ -26,6 +26,7 @@ CASES = [
     (words.late_word_events, words_sql.LATE_WORD_EVENTS_SQL),
     (words.union_text_streams, words_sql.UNION_STREAMS_SQL),
     (words.word_stream_ingest, words_sql.WORD_STREAM_INGEST_SQL),
+    (words.word_stream_replay_audit, words_sql.WORD_STREAM_REPLAY_AUDIT_SQL),
 ]
 
 
