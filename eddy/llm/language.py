@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,19 +20,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.operators.ranking import top_n_per_group
 from eddy.sources.tables import read_table
 
 UNDETERMINED = "und"
-# Labelled texts per language that training reads, on average, and word types it keeps.
-TRAINING_TEXTS, TRAINING_WORDS = 1500, 40_000
+# Labelled texts per language that training reads, on average, and word types it keeps of each language.
+TRAINING_TEXTS, TRAINING_WORDS = 1500, 10_000
 # Longer words are scored in parts of this length, which keeps the sums within floating point.
 PART_LENGTH = 24
-# Words whose scores a worker keeps.
-MEMORY_WORDS = 500_000
+# Scores that a worker keeps: one for each word and language.
+MEMORY_SCORES = 2_000_000
+# Sums held at a time while words are scored: one for each word, length and language.
+HELD_SUMS = 4_000_000
 WORD_START = "▁"
 
+# Number signs such as ² and Ⅷ, which patterns count as word characters though they are neither letters nor digits.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 # Words of letters, long ones in parts.
-_words = re.compile(rf"[^\W\d_]{{1,{PART_LENGTH}}}").findall
+_words = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]{{1,{PART_LENGTH}}}").findall
 
 
 def vocabulary_pieces(path: str) -> list[str]:
@@ -132,8 +138,12 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word (at most ``PART_LENGTH`` letters) in each language."""
-        lattice = Lattice(words, self.trie)
-        return np.log(lattice.forward(self.probs)[np.arange(len(words)), lattice.last])
+        scores = np.zeros((len(words), len(self.languages)))
+        step = max(1, HELD_SUMS // ((PART_LENGTH + 2) * max(1, len(self.languages))))
+        for first in range(0, len(words), step):
+            lattice = Lattice(words[first:first + step], self.trie)
+            scores[first:first + step] = np.log(lattice.forward(self.probs)[np.arange(lattice.size), lattice.last])
+        return scores
 
 
 def parts(word: str) -> list[str]:
@@ -142,29 +152,30 @@ def parts(word: str) -> list[str]:
 
 def train(counts: dict[str, Counter], pieces: list[str], rounds: int = 6, smoothing: float = 0.02) -> LanguageModel:
     """Fit piece probabilities to word counts per language by expectation maximisation."""
-    languages = sorted(counts)
-    words = sorted({w for c in counts.values() for w in c})
-    weights = np.array([[counts[lang][w] for lang in languages] for w in words], float).reshape(-1, len(languages))
-    trie = PieceTrie(pieces)
+    languages, trie = sorted(counts), PieceTrie(pieces)
     # Short pieces start out likelier, as they occur more often.
     start = np.array([10.0 ** -len(p) for p in pieces] + [1e-6])
     probs = np.repeat((start / start.sum())[:, None], len(languages), axis=1)
-    lattice = Lattice(words, trie)
-    for _ in range(rounds if words else 0):
-        forward, backward = lattice.forward(probs), lattice.backward(probs)
-        whole = forward[np.arange(len(words)), lattice.last]
-        expected = np.zeros_like(probs)
-        share = (forward[lattice.word, lattice.start] * probs[lattice.piece] * backward[lattice.word, lattice.end]
-                 * (weights / np.maximum(whole, 1e-300))[lattice.word])
-        for lang in range(len(languages)):
-            expected[:, lang] = np.bincount(lattice.piece, share[:, lang], len(probs))
-        expected += smoothing
-        probs = expected / expected.sum(axis=0)
+    # Languages are fitted one after another, each to its own words.
+    for number, language in enumerate(languages):
+        words = sorted(counts[language])
+        if not words:
+            continue
+        weights = np.array([counts[language][w] for w in words], float)
+        lattice, own = Lattice(words, trie), probs[:, number:number + 1]
+        for _ in range(rounds):
+            forward, backward = lattice.forward(own), lattice.backward(own)
+            whole = forward[np.arange(len(words)), lattice.last, 0]
+            share = (forward[lattice.word, lattice.start, 0] * own[lattice.piece, 0] * backward[lattice.word, lattice.end, 0]
+                     * (weights / np.maximum(whole, 1e-300))[lattice.word])
+            expected = np.bincount(lattice.piece, share, len(probs)) + smoothing
+            own = (expected / expected.sum())[:, None]
+        probs[:, number] = own[:, 0]
     return LanguageModel(languages, trie, probs)
 
 
 def training_counts(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS, max_words: int = TRAINING_WORDS) -> dict[str, Counter]:
-    """Counts of the commonest words per language in a bounded random sample of ``text, lang``.
+    """Counts of the ``max_words`` commonest words of each language in a bounded random sample of ``text, lang``.
 
     The sample is drawn by hash of the text, so it is the same in every run.
     Rows without text or language are not used.
@@ -177,8 +188,8 @@ def training_counts(labelled: DataFrame, texts_per_language: int = TRAINING_TEXT
     for lang, n in sizes.items():
         chosen = chosen | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(n)) < texts_per_language))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    rows = (labelled.where(chosen).select("lang", word.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
-            .orderBy(F.desc("n"), "lang", "word").limit(max_words).collect())
+    counted = labelled.where(chosen).select("lang", word.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    rows = top_n_per_group(counted, ["lang"], "word", "n", max_words).collect()
     counts: dict[str, Counter] = {lang: Counter() for lang in sizes}
     for r in rows:
         for part in parts(r["word"]):
@@ -187,26 +198,26 @@ def training_counts(labelled: DataFrame, texts_per_language: int = TRAINING_TEXT
 
 
 class TextScorer:
-    """Scores texts with a model, remembering the scores of up to ``MEMORY_WORDS`` words."""
+    """Scores texts with a model, remembering the scores of up to ``MEMORY_SCORES`` words and languages."""
 
     def __init__(self, model: LanguageModel):
         self.model, self.rows = model, {}
         self.scores = np.zeros((0, len(model.languages)))
+        self.room = max(2, MEMORY_SCORES // max(1, len(model.languages)))
 
     def _scores(self, words: list[str]) -> np.ndarray:
-        """Scores of at most ``MEMORY_WORDS`` different words."""
+        """Scores of at most ``room`` different words."""
         rows = list(map(self.rows.get, words))
         if None not in rows:
             return self.scores[rows]
         new = [w for w, row in zip(words, rows) if row is None]
-        if len(self.rows) + len(new) > MEMORY_WORDS:
+        if len(self.rows) + len(new) > self.room:
             self.rows, new = {}, words
-        if new:
-            first = len(self.rows)
-            if first + len(new) > len(self.scores):
-                self.scores = np.resize(self.scores, (min(MEMORY_WORDS, 2 * (first + len(new))), len(self.model.languages)))
-            self.scores[first:first + len(new)] = self.model.word_scores(new)
-            self.rows.update(zip(new, range(first, first + len(new))))
+        first = len(self.rows)
+        if first + len(new) > len(self.scores):
+            self.scores = np.resize(self.scores, (min(self.room, 2 * (first + len(new))), len(self.model.languages)))
+        self.scores[first:first + len(new)] = self.model.word_scores(new)
+        self.rows.update(zip(new, range(first, first + len(new))))
         return self.scores[[self.rows[w] for w in words]]
 
     def predict(self, texts: list[str | None], evidence_words: float = 10.0) -> Iterator[tuple[str, float]]:
@@ -220,8 +231,8 @@ class TextScorer:
         # Each distinct word is looked up once for all texts.
         number, distinct = pd.factorize(np.array([w for found in words for w in found], object))
         scores = np.zeros((len(distinct), len(self.model.languages)))
-        for step in range(0, len(distinct), MEMORY_WORDS // 2):
-            scores[step:step + MEMORY_WORDS // 2] = self._scores(distinct[step:step + MEMORY_WORDS // 2].tolist())
+        for step in range(0, len(distinct), self.room // 2):
+            scores[step:step + self.room // 2] = self._scores(distinct[step:step + self.room // 2].tolist())
         totals, filled = np.zeros((len(texts), len(self.model.languages))), np.flatnonzero(sizes)
         for language in range(len(self.model.languages) if len(filled) else 0):
             totals[filled, language] = np.add.reduceat(scores[number, language], (np.cumsum(sizes) - sizes)[filled])
@@ -241,14 +252,10 @@ def language_model(labelled: DataFrame, vocabulary: str | None = None) -> Langua
     return train(training_counts(labelled), vocabulary_pieces(path))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (columns of those names are replaced).
-
-    Whole texts are read. A text that is null or has no letters is ``und``
-    with score 0; so is every text if the model was trained on nothing.
-    """
+def language_column(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
+    """``lang_pred`` and ``score`` of a text column as one struct."""
     # The model has one row per vocabulary piece, whatever the input. A worker keeps it, with the words it has seen, for all its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast(TextScorer(model))
+    shared = spark.sparkContext.broadcast(TextScorer(model))
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = shared.value
@@ -256,8 +263,17 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             found = [row for i in range(0, len(texts), 200) for row in scorer.predict(list(texts[i:i + 200]))]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
+    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (columns of those names are replaced).
+
+    Whole texts are read. A text that is null or has no letters is ``und``
+    with score 0; so is every text if the model was trained on nothing.
+    """
     own = [c for c in docs.columns if c not in ("lang_pred", "score", "predicted__")]
-    return (docs.select(*own, F.pandas_udf(predict, "lang_pred string, score double")("text").alias("predicted__"))
+    return (docs.select(*own, language_column(docs.sparkSession, model).alias("predicted__"))
             .select(*own, "predicted__.*"))
 
 

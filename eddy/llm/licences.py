@@ -26,6 +26,11 @@ from eddy.sources.tables import read_table
 UNKNOWN = "unknown"
 # Notices that name a licence or open its text, by family, as published by their authors.
 TEMPLATES = {
+    "agpl": (
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-only"),
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
@@ -40,11 +45,19 @@ TEMPLATES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "This work is licensed under the Creative Commons Attribution-ShareAlike License."),
+    "eclipse": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0"),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
         "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-        "SPDX-License-Identifier: GPL-3.0-or-later"),
+        "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only"),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC"),
     "lgpl": (
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
@@ -65,7 +78,7 @@ TEMPLATES = {
 FEATURES = 1 << 14
 MAX_NGRAM = 3
 # Ordinary paragraphs that training reads, and the share of held-back ones that may pass as a licence.
-TRAINING_PARAGRAPHS, FALSE_POSITIVES = 4000, 0.001
+TRAINING_PARAGRAPHS, FALSE_POSITIVES = 2700, 0.001
 MIN_TEMPLATE_SHARE = 0.6
 # Longer paragraphs are judged in overlapping pieces of this many words, so a notice inside one is not diluted.
 PIECE_WORDS = 40
@@ -149,9 +162,13 @@ _template_words = {family: [set(_words(t.lower())) for t in templates] for famil
 
 
 def template_share(family: str, words: list[str]) -> float:
-    """The largest share of a template's words that the piece holds; of as many as a piece can hold, for longer templates."""
-    given = set(words)
-    return max(len(t & given) / min(len(t), PIECE_WORDS * 2 // 3) for t in _template_words[family])
+    """The largest share of a template's words that the piece holds; of as many as a piece can hold, for longer templates.
+
+    Of the words that only this family's templates have, such as its name, the piece needs one if the template has any.
+    """
+    given, own = set(words), _own_words[family]
+    return max((len(t & given) / min(len(t), PIECE_WORDS * 2 // 3) for t in _template_words[family]
+                if own.isdisjoint(t) or not given.isdisjoint(t & own)), default=0.0)
 
 
 # Words that ordinary texts are full of. Every other template word is a sign: they make up more than
@@ -202,7 +219,7 @@ def train_classifier(paragraphs: list[str], rounds: int = 12) -> LicenceClassifi
                 if max(template_share(f, p) for f in TEMPLATES) < MIN_TEMPLATE_SHARE]
     training, held_back = [p for i, p in enumerate(ordinary) if i % 4], ordinary[::4]
     families = [*TEMPLATES, UNKNOWN]
-    examples = [(families.index(f), features(w)) for f, w in notices(rng, training)] + [(len(families) - 1, features(p)) for p in training[:2000]]
+    examples = [(families.index(f), features(w)) for f, w in notices(rng, training)] + [(len(families) - 1, features(p)) for p in training]
     model = LicenceClassifier(families, np.zeros((FEATURES, len(families))), np.zeros(len(families)))
     for round_ in range(rounds):
         rng.shuffle(examples)

@@ -9,11 +9,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.tagger import Span, Tagger
@@ -29,8 +30,8 @@ _ip = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _card = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _digits = re.compile(r"[0-9]")
-# Every kind holds a digit or an at-sign, which may be spelt out in brackets.
-_candidate = re.compile(r"[0-9@]|[\[({<]\x20?at\x20?[\])}>]")
+# Every kind holds a digit or an at-sign, which may be spelt out: in brackets, or with a spelt-out dot after the host.
+_candidate = re.compile(r"[0-9@]|[\[({<]\s?at\s?[\])}>]|\sat\s(?=[\w-]+(?:[.\s][\w-]+){0,8}?\sdot\s)", re.I)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -67,11 +68,15 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+_dot = r"(?:\.|\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s)"
+_spelt_email = re.compile(rf"[\w%+-]+(?:{_dot}[\w%+-]+)*(?:\s?@\s?|\s?[\[({{<]\s?at\s?[\])}}>]\s?|\sat\s)[\w-]+(?:{_dot}[\w-]+)+", re.I)
+
+
 def plausible(kind: str, text: str) -> bool:
     """Whether what the tagger marked can be of that kind at all."""
     n = len(_digits.findall(text))
     if kind == "email":
-        return bool(re.fullmatch(r"[\w.%+-]+\s?(?:@|[\[({<]\s?at\s?[\])}>])\s?[\w-]+(?:\s?(?:\.|[\[({<]\s?dot\s?[\])}>])\s?[\w-]+)+", text))
+        return bool(_spelt_email.fullmatch(text))
     if kind == "ip":
         parts = re.split(r"\s?\.\s?|\s?[\[({<]\.[\])}>]\s?", text)
         return len(parts) == 4 and all(re.fullmatch("[0-9]{1,3}", p) for p in parts) and is_ip(".".join(parts))
@@ -80,13 +85,29 @@ def plausible(kind: str, text: str) -> bool:
     return 9 <= n <= 15 and bool(re.fullmatch(r"(?:00|\+|\()?[0-9][0-9 ()./-]+[0-9]", text)) and bool(re.search(r"[ ()./-]", text))
 
 
+def snapped(span: Span, text: str) -> Span:
+    """An address that the tagger marked, from its first character to its last; other kinds stay as marked."""
+    kind, start, end = span
+    if kind != "email":
+        return span
+    while start and text[start - 1] in _LOCAL_PART:
+        start -= 1
+    while end < len(text) and (text[end].isalnum() or text[end] == "-"):
+        end += 1
+    whole = _spelt_email.search(text, start, end)
+    return (kind, *whole.span()) if whole else span
+
+
 def rewritten(kind: str, text: str, rng: random.Random) -> str:
     """The same item as people write it to be read, not parsed."""
     digits = "".join(_digits.findall(text))
     if kind == "email":
-        opened, closed = rng.choice(("[]", "()", "{}"))
-        space = rng.choice(("", " "))
-        return text.replace("@", f"{space}{opened}at{closed}{space}")
+        opened, closed = rng.choice(("[]", "()", "{}", "  "))
+        space = rng.choice(("", " ")) if opened != " " else ""
+        name, host = text.split("@")
+        if opened == " " or rng.random() < 0.3:
+            host = host.replace(".", f"{space}{opened}dot{closed}{space}")
+        return f"{name}{space}{opened}at{closed}{space}{host}"
     if kind == "ip":
         return text.replace(".", rng.choice(("[.]", " . ", "(.)")))
     if kind == "card":
@@ -95,18 +116,26 @@ def rewritten(kind: str, text: str, rng: random.Random) -> str:
     return rng.choice(("({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "001 {} {} {}")).format(local[:3], local[3:6], local[6:])
 
 
-def training_examples(texts: list[str]) -> list[tuple[str, list[Span]]]:
-    """Texts with the spans that patterns find, and copies in which each span is rewritten."""
+def made_up_address(rng: random.Random) -> str:
+    """An address of random letters, so that the tagger learns the form and not the names of the sample."""
+    word = lambda: "".join(rng.choices(string.ascii_lowercase, k=rng.randrange(2, 11)))
+    name = word() + rng.choice(("", "", f".{word()}", f"_{word()}", str(rng.randrange(1000))))
+    return f"{name}@{'.'.join(word() for _ in range(rng.choice((1, 1, 2))))}.{rng.choice(('com', 'org', 'net', 'info', 'de', 'fr', 'co.uk'))}"
+
+
+def training_examples(texts: list[str], copies: int = 4) -> list[tuple[str, list[Span]]]:
+    """Texts with the spans that patterns find, and ``copies`` of each in which every span is rewritten."""
     rng, examples = random.Random(1), []
     for text in texts:
         spans = sorted(pattern_spans(text), key=lambda s: s[1])
         spans = [s for s, before in zip(spans, [("", 0, 0), *spans]) if s[1] >= before[2]]
         examples.append((text, spans))
-        if spans:
+        for _ in range(copies if spans else 0):
             written, moved, end = "", [], 0
             for kind, start, stop in spans:
                 written += text[end:start]
-                item = rewritten(kind, text[start:stop], rng)
+                item = made_up_address(rng) if kind == "email" and rng.random() < 0.7 else text[start:stop]
+                item = rewritten(kind, item, rng)
                 moved.append((kind, len(written), len(written) + len(item)))
                 written, end = written + item, stop
             examples.append((written + text[end:], moved))
@@ -129,18 +158,14 @@ def find_personal_data(texts: list[str], tagger: Tagger) -> list[tuple[list[Span
     results = []
     for text, tagged in zip(texts, tagger.find(texts, marks)):
         base = pattern_spans(text)
-        added = [s for s in tagged if plausible(s[0], text[s[1]:s[2]]) and all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
+        added = [s for s in dict.fromkeys(snapped(s, text) for s in tagged) if plausible(s[0], text[s[1]:s[2]]) and all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
         results.append((base, added))
     return results
 
 
-def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """``docs`` with ``base_spans`` and ``added_spans``: arrays of ``kind, start, end`` (code points, end exclusive).
-
-    Whole texts are read. A null or empty text has no spans. Columns of those
-    names are replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)  # a few thousand numbers
+def personal_data_column(spark: SparkSession, tagger: Tagger, text: str = "text") -> Column:
+    """``base_spans`` and ``added_spans`` of a text column as one struct."""
+    shared = spark.sparkContext.broadcast(tagger)  # a few thousand numbers
 
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
@@ -150,15 +175,27 @@ def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
             yield pd.DataFrame({"base_spans": [as_rows(b) for b, _ in found], "added_spans": [as_rows(a) for _, a in found]})
 
     spans = "array<struct<kind: string, start: int, end: int>>"
+    return F.pandas_udf(find, f"base_spans {spans}, added_spans {spans}")(text)
+
+
+def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """``docs`` with ``base_spans`` and ``added_spans``: arrays of ``kind, start, end`` (code points, end exclusive).
+
+    Whole texts are read. A null or empty text has no spans. Columns of those
+    names are replaced. An empty table gives an empty result.
+    """
     own = [c for c in docs.columns if c not in ("base_spans", "added_spans", "found__")]
-    return (docs.select(*own, F.pandas_udf(find, f"base_spans {spans}, added_spans {spans}")("text").alias("found__"))
+    return (docs.select(*own, personal_data_column(docs.sparkSession, tagger).alias("found__"))
             .select(*own, "found__.*"))
 
 
 def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """``docs`` with every span of ``text`` replaced by its kind in brackets, such as ``<email>``; a null text stays null."""
-    found = with_personal_data(docs, tagger)
-    spans = F.array_sort(F.transform(F.concat("base_spans", "added_spans"), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    """``docs`` with every span of ``text`` replaced by its kind in brackets, such as ``<email>``; a null text stays null.
+
+    All columns are kept, whatever their names.
+    """
+    found = docs.select("*", personal_data_column(docs.sparkSession, tagger).alias("found__"))
+    spans = F.array_sort(F.transform(F.concat("found__.base_spans", "found__.added_spans"), lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def replace(done, span):
@@ -168,8 +205,7 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
                         F.greatest(done["at"], span["end"]).alias("at"))
 
     clean = F.aggregate(spans, start, replace, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))))
-    own = [c for c in found.columns if c not in ("base_spans", "added_spans")]
-    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).select(*own)
+    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -182,11 +182,12 @@ def first_of_each_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
     Of a class without any id, one row stays. Rows without words are dropped.
     """
-    firsts = near_duplicates(docs, threshold).select("class_id", "class_key").where("class_key is not null").distinct()
+    firsts = (near_duplicates(docs, threshold).where("class_key is not null")
+              .select(F.col("class_id").alias("first__id"), F.col("class_key").alias("first__key")).distinct())
     # No row of the kept text has a smaller id. An inequality keeps the id out of the shuffle's key,
     # so that repeated rows are found without a second shuffle.
     kept = docs.select("*", F.xxhash64("text").alias("kept__")).join(
-        firsts, (F.col("kept__") == F.col("class_key")) & (F.col("class_id").isNull() | (F.col("doc_id") <= F.col("class_id"))), "left_semi")
+        firsts, (F.col("kept__") == F.col("first__key")) & (F.col("first__id").isNull() | (F.col("doc_id") <= F.col("first__id"))), "left_semi")
     return kept.dropDuplicates(["kept__"]).drop("kept__")
 
 

@@ -11,15 +11,16 @@ Span = tuple[str, int, int]  # kind, start, end (exclusive), in code points
 
 WINDOW, STRIDE = 96, 48
 PAD = 0
-# Characters with a number of their own; all digits, lower and upper case letters, white space and others share one each.
-PUNCTUATION = string.punctuation
-N_CHARS = 6 + len(PUNCTUATION)
+# Characters with a number of their own: punctuation and the letters of "at" and "dot", which spell out an address.
+# All digits, other lower case and upper case letters, white space and the rest share one each.
+PUNCTUATION, SPELT = string.punctuation, "adot"
+N_CHARS = 6 + len(PUNCTUATION) + len(SPELT)
 _ASCII = np.full(128, 5, np.int8)
 _ASCII[[ord(c) for c in string.digits]] = 1
 _ASCII[[ord(c) for c in string.ascii_lowercase]] = 2
 _ASCII[[ord(c) for c in string.ascii_uppercase]] = 3
 _ASCII[[ord(c) for c in string.whitespace]] = 4
-_ASCII[[ord(c) for c in PUNCTUATION]] = np.arange(6, N_CHARS)
+_ASCII[[ord(c) for c in PUNCTUATION + SPELT]] = np.arange(6, N_CHARS)
 
 
 def encode(text: str) -> np.ndarray:
@@ -127,7 +128,7 @@ class Tagger:
                 later, later_cell = z @ p[f"rec{d}"].T, cell * forget
         return {k: g / n for k, g in grads.items()}
 
-    def train(self, examples: list[tuple[str, list[Span]]], steps: int = 200, batch: int = 48, rate: float = 0.02) -> None:
+    def train(self, examples: list[tuple[str, list[Span]]], steps: int = 400, batch: int = 48, rate: float = 0.02) -> None:
         """Fit to texts with labelled spans: random windows of them, with Adam steps."""
         rng = np.random.default_rng(4)
         texts = [(encode(text), self.tags_of(len(text), spans)) for text, spans in examples if text]

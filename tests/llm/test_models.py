@@ -3,9 +3,11 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eddy.llm import extraction, language, licences, personal_data
@@ -49,19 +51,30 @@ def test_tagger_gradients_are_those_of_its_loss():
         assert grads[name][place] == pytest.approx((up - down) / 2e-3, abs=2e-3)
 
 
-def test_tagger_finds_rewritten_items(spark, sf_dir):
-    docs = read_table(spark, sf_dir, "documents")
-    tagger = personal_data.train_tagger(docs)
-    # Made-up contacts in forms that the patterns miss.
-    texts = ["and that was ann77 [at] host12.example.org for the", "the 555-201-7788 of the erth", None, ""]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    added = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]]) for s in r["added_spans"]]
-             for r in personal_data.with_personal_data(rows, tagger).collect()}
-    assert added[2] == added[3] == []
-    assert sum(map(len, added.values())) >= 1
-    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(spark.createDataFrame(
-        [(0, "é a.b@c.de, 10.0.0.1 x"), (1, None)], "doc_id long, text string"), tagger).collect()}
-    assert clean == {0: "é <email>, <ip> x", 1: None}
+def test_tagger_finds_rewritten_items(spark, data_root):
+    docs = read_table(spark, os.path.join(data_root, "sf0.1"), "documents")
+    held_back = F.xxhash64("text") % 4 == 0
+    tagger = personal_data.train_tagger(docs.where(~held_back))
+    around = F.regexp_extract("text", r"(?s).{0,80}[0-9@].{0,80}", 0)
+    texts = [r[0] for r in docs.where(held_back).select(around).distinct().collect()]
+    rng, cases = random.Random(7), []
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    for text in texts:
+        for _, start, end in personal_data.pattern_spans(text)[:1]:
+            # Made-up items take the place of the one that was there.
+            card = next(c for c in iter(lambda: digits(16), None) if personal_data.passes_luhn(c))
+            for kind, item in {"email": f"{rng.choice(('kim', 'o.lund', 'pat77'))}@{rng.choice(('mail', 'post.north'))}.org", "card": card,
+                               "ip": ".".join(str(rng.randrange(256)) for _ in range(4)), "phone": "+" + digits(11)}.items():
+                item = personal_data.rewritten(kind, item, rng)
+                cases.append((text[:start] + item + text[end:], (kind, start, start + len(item))))
+    found = personal_data.find_personal_data([t for t, _ in cases], tagger)
+    for kind in personal_data.KINDS:
+        hits = [any(s[0] == kind and s[1] <= want[1] and want[2] <= s[2] for s in base + added)
+                for (_, want), (base, added) in zip(cases, found) if want[0] == kind]
+        assert len(hits) > 50 and sum(hits) >= 0.9 * len(hits), (kind, sum(hits), len(hits))
+    clean = {r["doc_id"]: (r["text"], r["base_spans"]) for r in personal_data.redact(spark.createDataFrame(
+        [(0, "é a.b@c.de, 10.0.0.1 x", "own"), (1, None, "own")], "doc_id long, text string, base_spans string"), tagger).collect()}
+    assert clean == {0: ("é <email>, <ip> x", "own"), 1: (None, "own")}
 
 
 def test_tagger_finds_long_items_at_every_position():
@@ -89,11 +102,22 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     found = language.document_languages(spark, sf_dir).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
     assert sum(r["lang"] == r["lang_pred"] for r in found) > 0.97 * len(found)
     model = language.language_model(language.training_rows(docs))
-    odd = spark.createDataFrame([(None, "a"), ("", "b"), ("12 !!", "c"), ("x" * 5000, "d")], "text string, score string")
+    odd = spark.createDataFrame([(None, "a"), ("", "b"), ("12 !! ² ½ Ⅷ", "c"), ("x" * 5000, "d")], "text string, score string")
     rows = language.predict_languages(odd, model).collect()
     assert [r["lang_pred"] for r in rows[:3]] == ["und"] * 3 and 0 <= rows[3]["score"] <= 1
 
 
+def test_scores_do_not_depend_on_what_is_held_in_memory(monkeypatch):
+    words = ["ab", "ba", "abba", "c", "baab", "aa"]
+    model = language.train({"x": Counter(ab=3, abba=1), "y": Counter(ba=2, c=1), "z": Counter()}, ["▁", "a", "b", "ab", "▁a", "ba"])
+    whole, texts = model.word_scores(words), ["ab c", "baab aa ab", "", "ba"]
+    found = list(language.TextScorer(model).predict(texts))
+    monkeypatch.setattr(language, "HELD_SUMS", 1)
+    monkeypatch.setattr(language, "MEMORY_SCORES", 6)
+    assert np.allclose(model.word_scores(words), whole) and np.allclose(np.isfinite(whole), True)
+    assert list(language.TextScorer(model).predict(texts)) == found and found[2] == ("und", 0.0)
+
+
 def test_licence_notices():
     ordinary = [" ".join(random.Random(i).choices("the of and wh er tion is was driver license old".split(), k=30)) for i in range(400)]
     model = licences.train_classifier(ordinary)
@@ -106,12 +130,25 @@ def test_licence_notices():
                            ("Licensed under the Apache License, Version 2.0 or the MIT License.", ["apache", "mit"]),
                            *((" ".join(["of"] * n) + " " + gnu, ["lgpl"]) for n in range(0, 40, 3))):
         assert [f for _, f, _ in licences.scan_text(line, model)] == families, line
+    affero = licences.TEMPLATES["agpl"][1] + ", either version 3 of the License, or (at your option) any later version."
+    for line, families in ((affero, ["agpl"]), ("SPDX-License-Identifier: GPL-2.0-only", ["gpl"]), ("Released under the ISC License.", ["isc"]),
+                           ("Licensed under the Acme Proprietary License, Version 2.0.", []), ("Released under the Foo License.", [])):
+        assert [f for _, f, _ in licences.scan_text(line, model)] == families, line
     assert licences.scan_text(None, model) == licences.scan_text("", model) == []
     for templates in licences._template_words.values():
         for words in templates:
             assert len(words & licences.COMMON_WORDS) < licences.MIN_TEMPLATE_SHARE * min(len(words), licences.PIECE_WORDS * 2 // 3)
 
 
+def test_licences_of_odd_documents(spark):
+    rows = [(1, None, "own"), (2, "", "own"), (3, "x\nReleased under the MIT License.", "own"), (3, "x\nReleased under the MIT License.", "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, licences string")
+    model = licences.licence_classifier(docs)
+    found = sorted((r["doc_id"], [(x["paragraph"], x["family"]) for x in r["licences"]]) for r in licences.with_licences(docs, model).collect())
+    assert found == [(1, []), (2, []), (3, [(1, "mit")]), (3, [(1, "mit")])]
+    assert licences.with_licences(docs.limit(0), model).count() == 0
+
+
 def test_page_text(spark):
     page = """<html><body><div class="top-menu"><a href=x>Home</a></div><div id=content><h1>T{n} &amp; x</h1><p>a<b>b</b> c{n}<p>d&nbsp;e{n}
         <span class="ad">buy</span> f<div class="comments"><p>nice</div></div><script>var a="</p><p>no";</script><div>All rights</div><footer>f"""
@@ -170,7 +207,10 @@ def test_documents_in_close_languages_are_kept(spark):
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = read_table(spark, folder, "documents")
+    for name in ("class_id", "text_key", "base_spans", "score", "lang_pred", "item_id"):
+        docs = docs.withColumn(name, F.lit("own"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = corpus_pipeline.materialize(stage(spark, docs, folder), "stage")
         assert kept.columns == docs.columns and 0.85 * docs.count() < kept.count() <= docs.count(), name
+        assert kept.where("score <> 'own' or class_id <> 'own' or base_spans <> 'own'").count() == 0
         docs = kept
