@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.decontamination import find_leaks
-from eddy.llm.language import UNDETERMINED, language_model, predict_languages, training_rows
+from eddy.llm.language import UNDETERMINED, language_column, language_model, training_rows
 from eddy.llm.mixing import mixed_rows
 from eddy.llm.personal_data import redact, train_tagger
 from eddy.llm.similarity import first_of_each_class
@@ -23,9 +23,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The score does not count: close languages, such as ``en`` and ``en-GB``, share it.
     """
-    found = predict_languages(docs, language_model(training_rows(docs)))
-    return (found.where(F.col("lang_pred") != UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    found = docs.withColumn("language__", language_column(spark, language_model(training_rows(docs))))
+    return (found.where(F.col("language__.lang_pred") != UNDETERMINED)
+            .withColumn("lang", F.coalesce("lang", "language__.lang_pred")).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("text_key").distinct()
-    return docs.join(leaks, F.xxhash64("text") == F.col("text_key"), "left_anti")
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("text_key").alias("leak__")).distinct()
+    return docs.join(leaks, F.xxhash64("text") == F.col("leak__"), "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
