@@ -128,7 +128,7 @@ class Tagger:
                 later, later_cell = z @ p[f"rec{d}"].T, cell * forget
         return {k: g / n for k, g in grads.items()}
 
-    def train(self, examples: list[tuple[str, list[Span]]], steps: int = 400, batch: int = 48, rate: float = 0.02) -> None:
+    def train(self, examples: list[tuple[str, list[Span]]], steps: int = 600, batch: int = 48, rate: float = 0.02) -> None:
         """Fit to texts with labelled spans: random windows of them, with Adam steps."""
         rng = np.random.default_rng(4)
         texts = [(encode(text), self.tags_of(len(text), spans)) for text, spans in examples if text]
