@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,10 +33,16 @@ MEMORY_SCORES = 2_000_000
 HELD_SUMS = 4_000_000
 WORD_START = "▁"
 
-# Number signs such as ² and Ⅷ, which patterns count as word characters though they are neither letters nor digits.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-# Words of letters, long ones in parts.
-_words = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]{{1,{PART_LENGTH}}}").findall
+_word_characters = re.compile(rf"[^\W\d_]{{1,{PART_LENGTH}}}").findall
+
+
+def letter_words(text: str) -> list[str]:
+    """Lower-cased words of letters, long ones in parts."""
+    words = _word_characters(text.lower())
+    if words and not "".join(words).isalpha():
+        # Number signs such as ² and Ⅷ count as word characters though they are neither letters nor digits.
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+    return words
 
 
 def vocabulary_pieces(path: str) -> list[str]:
@@ -226,7 +231,7 @@ class TextScorer:
         Without that bound every text of some length would score 1, and a
         mixed text could not be told from a pure one.
         """
-        words = [_words(t.lower()) if t else [] for t in texts]
+        words = [letter_words(t) if t else [] for t in texts]
         sizes = np.array([len(w) for w in words], np.int64)
         # Each distinct word is looked up once for all texts.
         number, distinct = pd.factorize(np.array([w for found in words for w in found], object))
@@ -263,7 +268,8 @@ def language_column(spark: SparkSession, model: LanguageModel, text: str = "text
             found = [row for i in range(0, len(texts), 200) for row in scorer.predict(list(texts[i:i + 200]))]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+    # Spark computes a function again for every filter on its result unless it is said to be nondeterministic.
+    return F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(text)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
