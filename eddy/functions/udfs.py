@@ -9,10 +9,8 @@
   stream (``applyInPandasWithState``).
 
 Built-in column functions stay the fast path; these are for logic they
-cannot express. An ordered fold over all rows of a key is not offered: it
-would gather a key into one task. Order-dependent results are written as a
-combiner whose partial carries the ordering value (e.g. keep the smallest
-(order, value) pair).
+cannot express. For logic that depends on the order of a key's rows, see
+``eddy.operators.folds.fold_in_order``.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ one message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import append_suffix, normalize
@@ -124,18 +124,18 @@ def partition_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.max("delay").alias("max_delay_seconds")))
 
 
-def late_word_events(spark: SparkSession, base_dir: str, delay_s: int = 60) -> DataFrame:
-    """Messages that arrive behind a ``delay_s`` watermark and windows would drop.
-
-    The number of late rows is also reported as an observed metric
-    (``late_rows``) when the result is computed.
-    """
-    from pyspark.sql import Observation
+def observed_late_words(spark: SparkSession, base_dir: str, delay_s: int = 60) -> tuple[DataFrame, Observation]:
+    """``late_word_events`` with its tap; once computed, the observation holds their number as ``late_rows``."""
     from eddy.operators.watermark import late_rows
 
-    late = late_rows(words(spark, base_dir), "event_time", "ingest_time", delay_s)
-    observed = late.observe(Observation("late_word_events"), F.count(F.lit(1)).alias("late_rows"))
-    return observed.select("partition", "offset", "event_time", "ingest_time", "word", "behind_seconds")
+    late, seen = late_rows(words(spark, base_dir), "event_time", "ingest_time", delay_s), Observation("late_word_events")
+    observed = late.observe(seen, F.count(F.lit(1)).alias("late_rows"))
+    return observed.select("partition", "offset", "event_time", "ingest_time", "word", "behind_seconds"), seen
+
+
+def late_word_events(spark: SparkSession, base_dir: str, delay_s: int = 60) -> DataFrame:
+    """Messages that arrive behind a ``delay_s`` watermark and windows would drop."""
+    return observed_late_words(spark, base_dir, delay_s)[0]
 
 
 def batched_words(spark: SparkSession, base_dir: str, per_partition: int = 3) -> DataFrame:

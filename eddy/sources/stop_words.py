@@ -14,8 +14,3 @@ def clean_stop_words(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (lines.select(normalize(raw).alias("word"))
             .where(F.col("word") != "")
             .distinct())
-
-
-def read_stop_word_file(spark, path: str) -> DataFrame:
-    """Load a stop-word text file with ``read.text`` and clean it."""
-    return clean_stop_words(spark.read.text(path).withColumnRenamed("value", "line"))

@@ -2,7 +2,7 @@
 
 import os
 
-from eddy.plans import statuses, trades
+from eddy.plans import sentences, statuses, trades, words
 
 
 def test_status_parse_lands_parsed_and_quarantined_messages(spark, data_root, tmp_path):
@@ -28,3 +28,12 @@ def test_trade_ingest_lands_trades_and_rejects(spark, data_root, tmp_path):
     lines = spark.read.parquet(os.path.join(path, "trade_lines.parquet"))
     skipped = lines.dropDuplicates(["file_name", "line_no"]).where("line LIKE '#%' OR length(line) < 2").count()
     assert t.count() + r.count() + skipped == lines.select("file_name", "line_no").distinct().count()
+
+
+def test_latest_counts_and_late_rows_are_published(spark, data_root, tmp_path):
+    path = os.path.join(data_root, "odd")
+    sentences.write_latest_word_counts(spark, path, str(tmp_path / "counts"))
+    running = sentences.word_count_running(spark, path)
+    assert spark.read.parquet(str(tmp_path / "counts")).agg({"count": "sum"}).first()[0] == running.count()
+    late, seen = words.observed_late_words(spark, path)
+    assert len(late.collect()) == seen.get["late_rows"] > 0
