@@ -5,7 +5,9 @@ group. Inside a group, pairs are compared value by value: after each step, a
 pair is dropped if the posterior probability that its similarity reaches the
 threshold is negligible. The remaining pairs are verified exactly. Groups are
 compared block by block, and pairs are only counted, never written, so a group
-of thousands of copies needs neither one large task nor a row per pair.
+of thousands of copies needs neither one large task nor a row per pair. A text
+goes only to blocks that hold another text of one of its bands, so long chains
+of loosely related texts are not compared all against all.
 """
 
 from __future__ import annotations
@@ -124,6 +126,19 @@ def _compare_blocks(threshold: float):
     return compare
 
 
+def meetings(banded: DataFrame, members: DataFrame) -> DataFrame:
+    """The blocks in which each text meets another text of one of its bands: text_key, component, block, others.
+
+    ``banded`` has a row per text and band (``text_key, band``), ``members``
+    one per text (``member, component, block``).
+    """
+    placed = banded.join(members, F.col("text_key") == F.col("member")).select("text_key", "band", "component", "block")
+    held = placed.groupBy(F.col("band").alias("held_band"), F.col("block").alias("other")).agg(F.count("*").alias("texts"))
+    return (placed.join(held, F.col("band") == F.col("held_band"))
+            .where((F.col("block") != F.col("other")) | (F.col("texts") > 1))
+            .groupBy("text_key", "component", "block").agg(F.collect_set("other").alias("others")))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): its class of near copies and its number of links.
 
@@ -143,8 +158,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     bands = signed.select("text_key", F.explode("bands").alias("band"))
     shared = (bands.groupBy("band").agg(F.min("text_key").alias("leader"), F.max("text_key").alias("last"))
               .where("leader <> last").select(F.col("band").alias("shared_band"), "leader"))
-    groups = materialize(connected_components(
-        bands.join(shared, F.col("band") == F.col("shared_band")).select("text_key", "leader").distinct()), "candidates")
+    banded = materialize(bands.join(shared, F.col("band") == F.col("shared_band")).select("text_key", "band", "leader").distinct(), "shared-bands")
+    groups = materialize(connected_components(banded.select("text_key", "leader")), "candidates")
 
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), F.max("chars").alias("chars"))
     texts = materialize(texts, "texts")
@@ -152,12 +167,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     sizes = grouped.groupBy(F.col("component").alias("sized")).agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
     members = (grouped.join(sizes, F.col("component") == F.col("sized"))
-               .select(F.col("text_key").alias("member"), "component", "blocks",
+               .select(F.col("text_key").alias("member"), "component",
                        F.pmod(F.xxhash64("text_key", F.lit(1)), F.col("blocks")).cast("int").alias("block")))
+    met = meetings(banded, members).withColumnRenamed("text_key", "met_key")
     # Copies of a text are reduced to one before the shuffle.
-    blocks = (keyed.join(members, F.col("text_key") == F.col("member"))
-              .groupBy("text_key", "component", "blocks", "block").agg(F.first("text").alias("text"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocks = (keyed.join(met, F.col("text_key") == F.col("met_key"))
+              .groupBy("text_key", "component", "block").agg(F.first("text").alias("text"), F.first("others").alias("others"))
+              .withColumn("other", F.explode("others"))
               .select("text_key", "component", "block", "text", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     found = materialize(blocks.groupBy("component", "low", "high").applyInPandas(
         _compare_blocks(threshold), "text_key long, links long, root long"), "links")

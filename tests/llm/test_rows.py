@@ -102,6 +102,14 @@ def test_components_match_union_find(spark):
     assert found == root
 
 
+def test_a_chain_of_texts_meets_only_its_neighbours(spark):
+    # Text i shares one band with text i + 1; every tenth text lies in the same block.
+    banded = spark.createDataFrame([(i + step, i) for i in range(99) for step in (0, 1)] + [(500, 7000)], "text_key long, band long")
+    members = spark.createDataFrame([(i, 0, i % 10) for i in range(100)] + [(500, 500, 0)], "member long, component long, block int")
+    met = {r["text_key"]: sorted(r["others"]) for r in similarity.meetings(banded, members).collect()}
+    assert met == {i: sorted({j % 10 for j in (i - 1, i + 1) if 0 <= j < 100}) for i in range(100)}
+
+
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_TEXTS", 7)  # so that groups span several blocks
     rng, texts = random.Random(6), []
