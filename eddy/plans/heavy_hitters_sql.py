@@ -36,3 +36,15 @@ WHERE length(word) >= 3 AND word NOT IN (SELECT word FROM swl) GROUP BY ALL
 
 # Distinct normalised status words, the input of the Bloom filter test.
 STATUS_WORDS_SQL = f"WITH {_TOKENS} SELECT DISTINCT word FROM n WHERE word <> ''"
+
+RISING_WORDS_SQL = f"""
+WITH {_TOKENS},
+u AS (SELECT DISTINCT status_id, date_trunc('hour', created_at) AS hour, word FROM n JOIN d USING (status_id)
+      WHERE created_at IS NOT NULL AND length(word) >= 3 AND word NOT IN (SELECT word FROM swl)),
+c AS (SELECT hour, word, count(*)::BIGINT AS statuses FROM u GROUP BY ALL),
+b AS (SELECT c.hour, c.word, c.statuses, coalesce(sum(p.statuses), 0)::BIGINT AS statuses_before FROM c
+      LEFT JOIN c p ON p.word = c.word AND p.hour < c.hour AND p.hour >= c.hour - INTERVAL 24 HOURS GROUP BY ALL),
+s AS (SELECT *, (24 * statuses) / (24 + statuses_before) AS score FROM b),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY score DESC, word)::INTEGER AS rank FROM s)
+SELECT hour, rank, word, statuses, statuses_before, score FROM ranked WHERE rank <= 10
+"""

@@ -18,10 +18,13 @@ from eddy.operators.graph import reach_counts
 from eddy.operators.incremental import keyed_counts_with_prev
 from eddy.operators.messages import assign_batches, distinct_messages
 from eddy.operators.ranking import top_n_per_group
+from eddy.operators.rising import hourly_word_statuses, rising_scores
 from eddy.operators.tap import source_partitions, tap
+from eddy.operators.timelines import home_timelines
 from eddy.operators.windows import rolling_counts
 from eddy.session import materialize
 from eddy.sources.status import distinct_statuses, iso_timestamp, parse_status, status_records
+from eddy.sources.stop_words import clean_stop_words
 from eddy.sources.tables import read_table
 
 
@@ -207,3 +210,19 @@ def reply_threads(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_status_threads(spark: SparkSession, base_dir: str, path: str) -> None:
     """Write every status id with its thread."""
     thread_members(statuses(spark, base_dir)).select("status_id", "thread_id").write.mode("overwrite").parquet(path)
+
+
+def reader_timelines(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` newest statuses by the accounts each reader follows, without deleted ones."""
+    kept = materialize(statuses_after_deletions(spark, base_dir), "kept-statuses")
+    return home_timelines(kept, read_table(spark, base_dir, "follows"), k)
+
+
+def rising_words(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Per hour, the ``n`` words used far more than in the day before.
+
+    The streaming form, which corrects rankings that a late status changes,
+    is ``eddy.streaming.jobs.rising_words``.
+    """
+    counts = hourly_word_statuses(statuses(spark, base_dir), clean_stop_words(read_table(spark, base_dir, "stop_words")))
+    return top_n_per_group(rising_scores(counts), ["hour"], "word", "score", n).select("hour", "rank", "word", "statuses", "statuses_before", "score")

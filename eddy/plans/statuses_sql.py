@@ -152,3 +152,15 @@ walk AS (SELECT id AS origin, id AS place FROM e UNION SELECT origin, b FROM wal
 t AS (SELECT e.id, e.author, min(w.origin) AS thread_id FROM e JOIN walk w ON w.place = e.id GROUP BY ALL)
 SELECT thread_id, count(*)::BIGINT AS statuses, count(DISTINCT author)::BIGINT AS authors FROM t GROUP BY ALL
 """
+
+HOME_TIMELINES_SQL = f"""
+WITH {_STATUS},
+gone AS (SELECT json_extract(value, '$.delete.status.id')::BIGINT AS status_id FROM o
+         WHERE is_obj AND json_type(value, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')),
+k AS (SELECT status_id, s.user.screen_name AS screen_name, text, received_at FROM d ANTI JOIN gone USING (status_id)),
+f AS (SELECT DISTINCT user_name, follower_name FROM follows),
+seen AS (SELECT follower_name, row_number() OVER (PARTITION BY follower_name ORDER BY received_at DESC, status_id DESC)::INTEGER AS rank,
+             status_id, screen_name, text, received_at
+      FROM k JOIN f ON f.user_name = k.screen_name)
+SELECT * FROM seen WHERE rank <= 20
+"""

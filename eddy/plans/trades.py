@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.text import full_match, split_lowercase
+from eddy.operators.moves import price_moves
 from eddy.operators.requests import request_pieces, requests_for
 from eddy.operators.windows import rolling_counts
 from eddy.sources.tables import read_table
@@ -59,6 +60,24 @@ def stock_volume_query(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("request_id", "position", "symbol", "volume"))
 
 
+def trade_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open, high, low and close price, shares and trades of every upper-cased symbol and hour.
+
+    Trades without a price above 0 are left out. Those at the same second
+    follow in order of file name and line.
+    """
+    t = trade_csv_ingest(spark, base_dir).where("price > 0")
+    place = F.struct("trade_time", "file_name", "line_no")
+    return t.groupBy(F.upper("symbol").alias("symbol"), F.date_trunc("hour", "trade_time").alias("bar_start")).agg(
+        F.min_by("price", place).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", place).alias("close"), F.sum("shares").alias("volume"), F.count(F.lit(1)).alias("trades"))
+
+
+def reported_price_moves(spark: SparkSession, base_dir: str, least: float = 0.05) -> DataFrame:
+    """Trades whose price is the share ``least`` or more away from the last reported one of their upper-cased symbol."""
+    return price_moves(trade_csv_ingest(spark, base_dir).where("price > 0").withColumn("symbol", F.upper("symbol")), least)
+
+
 def top_traded_symbols(spark: SparkSession, base_dir: str, length_s: int = 300, slide_s: int = 60,
                        n: int = 5) -> DataFrame:
     """Trending symbols: the ``n`` upper-cased symbols with the most shares in each sliding window.

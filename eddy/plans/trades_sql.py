@@ -57,3 +57,11 @@ SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(end_us)) AS windo
        symbol, volume, trades
 FROM r WHERE rnk <= 5
 """
+
+TRADE_BARS_SQL = f"""
+WITH {_PARSED}
+SELECT upper(symbol) AS symbol, date_trunc('hour', trade_time) AS bar_start,
+       first(price ORDER BY trade_time, file_name, line_no) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY trade_time, file_name, line_no) AS close, sum(shares)::BIGINT AS volume, count(*)::BIGINT AS trades
+FROM t WHERE price > 0 GROUP BY 1, 2
+"""

@@ -12,6 +12,8 @@ DataFrame code the batch jobs use.
 * ``keep_undeleted_statuses``: the statuses that no deletion notice names.
 * ``count_sentence_words``: all-time word counts of the sentence stream.
 * ``trending_hashtags``: top hashtags of each sliding window of creation time.
+* ``rising_words``: words used far more in an hour than in the day before.
+* ``count_hourly_authors``: statuses and distinct authors of each hour.
 * ``rolling_top_words``: top words of each sliding window of event time.
 * ``count_words``: all-time word counts, with the running total and histogram they give.
 * ``sum_trade_volumes``: all-time shares traded per symbol.
@@ -23,7 +25,7 @@ each batch stores the keys it brought, and the next ones leave out those rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +35,7 @@ from eddy.operators.deletions import arrivals_and_notices, merge_notices, remain
 from eddy.operators.incremental import batch_totals_of, count_histogram
 from eddy.operators.messages import MESSAGE_KEY, distinct_messages, message_deliveries
 from eddy.operators.ranking import top_n_per_group
+from eddy.operators.rising import HOUR_SECONDS, HOURS_BEFORE, hourly_word_statuses, rising_scores
 from eddy.operators.windows import MICROS, check_window, rolling_counts, slot_counts
 from eddy.sources.status import distinct_statuses, status_records
 from eddy.sources.stop_words import clean_stop_words
@@ -224,6 +227,84 @@ def trending_hashtags(spark: SparkSession, source: str, table: str, checkpoint:
     return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
 
 
+def hour_parts() -> Column:
+    """The part of a row by its ``hour``, so that a batch rewrites only the hours it adds to."""
+    return F.floor(F.unix_seconds("hour") / HOUR_SECONDS).cast("string")
+
+
+HOURLY_WORDS = "hour timestamp, word string, statuses long"
+RISING_WORDS = "hour timestamp, rank int, word string, statuses long, statuses_before long, score double, batch_id long"
+
+
+def rising_words(spark: SparkSession, source: str, stop_words: DataFrame, table: str, checkpoint: str, n: int = 10,
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep, per hour, the ``n`` words used far more than in the day before; a late status corrects its hour and the day after.
+
+    ``stop_words`` is the raw stop-word lines table. A batch reads the counts
+    of the hours around those it adds to, not the whole history.
+    """
+    stop = clean_stop_words(stop_words)
+    counts = KeyedTable(spark, f"{table}/counts", hour_parts())
+    ranks = KeyedTable(spark, f"{table}/ranks", hour_parts())
+
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour", "word").agg(F.sum("statuses").alias("statuses"))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("hour").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(last, ["hour", "batch_id"], "left_semi")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(distinct_statuses(batch), ["status_id"], batch_id, f"{table}/seen")
+        found = hourly_word_statuses(fresh, stop).persist()
+        touched = {int(r[0]) for r in found.select(hour_parts()).distinct().collect()}
+        counts.update(found, batch_id, add)
+        found.unpersist()
+        changed = {hour + i for hour in touched for i in range(HOURS_BEFORE + 1)}
+        needed = {hour - i for hour in changed for i in range(HOURS_BEFORE + 1)}
+        near = counts.read(HOURLY_WORDS, before=batch_id + 1, parts=[str(hour) for hour in needed])
+        scored = rising_scores(near).where(hour_parts().isin([str(hour) for hour in changed]))
+        top = top_n_per_group(scored, ["hour"], "word", "score", n).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        ranks.update(top.select("hour", "rank", "word", "statuses", "statuses_before", "score", "batch_id"), batch_id, newest)
+
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+
+
+def current_rising_words(spark: SparkSession, table: str) -> DataFrame:
+    """hour, rank, word, statuses, statuses_before and score as of the newest batch."""
+    return KeyedTable(spark, f"{table}/ranks", hour_parts()).read(RISING_WORDS).drop("batch_id")
+
+
+HOURLY_AUTHORS = "hour timestamp, statuses long, authors binary"
+# 2^14 buckets a sketch: a relative standard error of about 0.8%.
+AUTHOR_SKETCH_BITS = 14
+
+
+def count_hourly_authors(spark: SparkSession, source: str, table: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep, per hour of creation, the number of statuses and a distinct-count sketch of their authors.
+
+    Sketches merge, so a batch updates its hours without reading a status again.
+    """
+    hours = KeyedTable(spark, f"{table}/hours", hour_parts())
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour").agg(F.sum("statuses").alias("statuses"), F.hll_union_agg("authors").alias("authors"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        s = unseen(distinct_statuses(batch), ["status_id"], batch_id, f"{table}/seen").where("created_at is not null")
+        hours.update(s.groupBy(F.date_trunc("hour", "created_at").alias("hour"))
+                     .agg(F.count(F.lit(1)).alias("statuses"), F.hll_sketch_agg("user_id", AUTHOR_SKETCH_BITS).alias("authors")), batch_id, merge)
+
+    return start_query(file_stream(spark, source, max_files_per_trigger), checkpoint, each, available_now=available_now)
+
+
+def hourly_authors(spark: SparkSession, table: str) -> DataFrame:
+    """hour, statuses and the estimated number of distinct authors as of the newest batch."""
+    stored = KeyedTable(spark, f"{table}/hours", hour_parts()).read(HOURLY_AUTHORS)
+    return stored.select("hour", "statuses", F.hll_sketch_estimate("authors").alias("authors_estimate"))
+
+
 def rolling_top_words(spark: SparkSession, source: str, table: str, checkpoint: str, length_s: int = 9,
                       slide_s: int = 3, n: int = 5, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:

@@ -3,10 +3,13 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from eddy.operators import coverage
+from eddy.operators.cascades import cascades
 from eddy.operators.components import connected_components
+from eddy.operators.influence import influence
 from eddy.plans import reach
 
 
@@ -46,3 +49,46 @@ def test_components_of_long_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(3, 9), (9, 3), (5, 5), (None, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {3: 3, 9: 3, 5: 5}
+
+
+def _solved_influence(edges):
+    names = sorted({name for edge in edges for name in edge})
+    at, n = {name: i for i, name in enumerate(names)}, len(names)
+    links = np.zeros((n, n))
+    for user, follower in set(edges):
+        if user != follower:
+            links[at[user], at[follower]] = 1
+    given = links.sum(axis=0)
+    passed = np.where(given > 0, links / np.maximum(given, 1), 1 / n)
+    values = np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))
+    return {name: (int(links[i].sum()), values[i]) for name, i in at.items()}
+
+
+def _check_influence(rows, edges):
+    found, want = {r["user_name"]: (r["followers"], r["influence"]) for r in rows}, _solved_influence(edges)
+    assert found.keys() == want.keys() and len(rows) == len(want)
+    for name, (followers, value) in want.items():
+        assert found[name] == (followers, pytest.approx(value, rel=1e-3)), name
+    assert sum(value for _, value in found.values()) == pytest.approx(1)
+
+
+def test_influence_solves_its_equations(spark):
+    # A long chain, a loop, a hub, an account that only follows itself, and repeated rows.
+    edges = [(f"c{i}", f"c{i + 1}") for i in range(30)] + [("x", "y"), ("y", "x"), ("me", "me"), ("x", "y")] + [("hub", f"f{i}") for i in range(40)] + [("é", "hub")]
+    _check_influence(influence(spark.createDataFrame(edges, "user_name string, follower_name string"), tolerance=1e-4).collect(), edges)
+    assert influence(spark.createDataFrame([], "user_name string, follower_name string")).count() == 0
+
+
+def test_influence_of_the_follower_graph(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    edges = [tuple(r) for r in spark.read.parquet(os.path.join(path, "follows.parquet")).select("user_name", "follower_name").collect()]
+    _check_influence(reach.account_influence(spark, path).collect(), edges)
+
+
+def test_a_long_cascade_leads_to_its_origin(spark):
+    n = 45
+    shares = spark.range(n).selectExpr("'link' as url", "concat('u', id) as user_name", "timestamp_seconds(id) as shared_at")
+    follows = spark.range(n).selectExpr("concat('u', id) as user_name", "concat('u', id + 1) as follower_name")
+    found = {r["user_name"]: (r["source_user"], r["origin_user"], r["depth"]) for r in cascades(shares, follows).collect()}
+    assert found == {f"u{i}": (f"u{i - 1}" if i else None, "u0", i) for i in range(n)}
+    assert cascades(shares.limit(0), follows).count() == 0

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eddy.plans import statuses, statuses_sql
+from eddy.plans import heavy_hitters_sql, statuses, statuses_sql
 from tests.oracle import assert_same
 
 CASES = [
@@ -21,6 +21,8 @@ CASES = [
     (statuses.trending_hashtags, statuses_sql.TRENDING_HASHTAGS_SQL),
     (statuses.hashtag_reach, statuses_sql.HASHTAG_REACH_SQL),
     (statuses.reply_threads, statuses_sql.REPLY_THREADS_SQL),
+    (statuses.reader_timelines, statuses_sql.HOME_TIMELINES_SQL),
+    (statuses.rising_words, heavy_hitters_sql.RISING_WORDS_SQL),
     (statuses.url_reach_from_statuses, statuses_sql.URL_REACH_FROM_STATUSES_SQL),
 ]
 

@@ -151,6 +151,36 @@ def test_trending_hashtags_stream_equals_batch(spark, odd, tmp_path):
     assert _rows(jobs.current_ranks(spark, out), cols) == _rows(st.trending_hashtags(spark, odd), cols)
 
 
+def _late_feed(odd, feed):
+    """The status feed in three files, its oldest statuses in the last one, with some messages sent again."""
+    os.makedirs(feed)
+    table = pq.read_table(os.path.join(odd, "status_feed.parquet")).sort_by("received_at")
+    third = table.num_rows // 3
+    for i, part in enumerate([table.slice(third, third), table.slice(2 * third), pa.concat_tables([table.slice(0, third), table.slice(2 * third, 20)])]):
+        pq.write_table(part, os.path.join(feed, f"part-{i}.parquet"))
+
+
+def test_late_statuses_correct_the_rising_words(spark, odd, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "rising")
+    _late_feed(odd, feed)
+    jobs.rising_words(spark, feed, read_table(spark, odd, "stop_words"), out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    cols = ["hour", "rank", "word", "statuses", "statuses_before", "score"]
+    assert _rows(jobs.current_rising_words(spark, out), cols) == _rows(st.rising_words(spark, odd), cols)
+
+
+def test_hourly_authors_are_kept_as_sketches(spark, odd, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "authors")
+    _late_feed(odd, feed)
+    jobs.count_hourly_authors(spark, feed, out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    s = st.statuses(spark, odd).where("created_at is not null")
+    exact = {r["hour"]: (r["n"], r["authors"]) for r in s.groupBy(F.date_trunc("hour", "created_at").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("authors")).collect()}
+    found = {r["hour"]: r for r in jobs.hourly_authors(spark, out).collect()}
+    assert found.keys() == exact.keys()
+    for hour, (n, authors) in exact.items():
+        assert found[hour]["statuses"] == n and abs(found[hour]["authors_estimate"] - authors) <= 0.05 * authors + 2
+
+
 def test_rolling_top_words_stream_counts_late_and_resent_words(spark, odd, tmp_path):
     feed = str(tmp_path / "feed")
     table = _split(os.path.join(odd, "word_events.parquet"), feed, "ingest_time", 3)
