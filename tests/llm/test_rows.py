@@ -1,6 +1,7 @@
 """Row-level results of the training-data operators on small made-up rows, odd ones included."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -52,6 +53,37 @@ def test_url_rules_and_reputation(spark):
     assert {r["verdict"] for r in reputation.judge_urls(pages, outcomes.limit(0)).where("rule is null").collect()} == {"allow"}
 
 
+def _shrunk_rates(outcomes, hosts):
+    """Rates by host, each level leaning on the one above, computed one host at a time."""
+    levels = {"suffix": lambda h: h.split(".")[-1], "domain": lambda h: ".".join(h.split(".")[-2:]), "host": lambda h: h}
+    rate = sum(bad for _, bad in outcomes) / len(outcomes)
+    rates = {h: rate for h in hosts}
+    for name in levels.values():
+        groups = {}
+        for host, bad in outcomes:
+            groups.setdefault(name(host), []).append(bad)
+        square = sum((sum(g) - len(g) * rate) ** 2 for g in groups.values())
+        pairs = sum(len(g) * (len(g) - 1) for g in groups.values())
+        alike = (square / (rate * (1 - rate)) - len(outcomes)) / pairs
+        strength = max(1, min(1e4, 1 / alike - 1)) if alike > 0 else 1e4
+        rates = {h: (sum(g := groups.get(name(h), [])) + strength * r) / (len(g) + strength) for h, r in rates.items()}
+    return rates
+
+
+def test_host_rates_are_shrunk_level_by_level(spark):
+    rng = random.Random(8)
+    risk = {f"{a}.{b}.{c}": rng.random() ** 3 for a in "xyz" for b in ("one", "two", "six") for c in ("com", "org")}
+    outcomes = [(h, int(rng.random() < p)) for h, p in risk.items() for _ in range(rng.randrange(1, 60))]
+    hosts = [*risk, "new.one.com", "new.new.org", "new.new.new"]
+    found = reputation.host_reputation(spark.createDataFrame([*outcomes, ("x.one.com", None)], "host string, bad int"),
+                                       spark.createDataFrame([(h,) for h in hosts * 2], "host string")).collect()
+    want = _shrunk_rates(outcomes, hosts)
+    assert sorted(r["host"] for r in found) == sorted(hosts)
+    for r in found:
+        assert math.isclose(r["bad_rate"], want[r["host"]], rel_tol=1e-9), r
+        assert 0 <= r["bad_rate_low"] <= r["bad_rate"]
+
+
 def test_mix_takes_each_budget_exactly(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(prose(i, rng.randrange(40))), rng.choice(["a", "b", "b", "b", "é", None])) for i in range(400)]
