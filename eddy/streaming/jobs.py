@@ -105,7 +105,9 @@ def unseen(rows: DataFrame, key: list[str], batch_id: int, seen: str) -> DataFra
     the batches before it alone, so it finds the same rows again.
     """
     write_batch(rows.select(*key), batch_id, seen)
-    return rows.join(read_batches(rows.sparkSession, seen, before=batch_id).select(*key), key, "left_anti")
+    # With its schema given, the table can be read before any batch brought a key.
+    stored = rows.sparkSession.read.schema(rows.select(*key).schema.add(BATCH_COL, "long")).parquet(seen)
+    return rows.join(stored.where(F.col(BATCH_COL) < batch_id).select(*key), key, "left_anti")
 
 
 FIRST_ARRIVALS = "status_id long, received_at timestamp, partition int, offset long, value string, copies long"

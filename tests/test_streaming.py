@@ -152,10 +152,13 @@ def test_trending_hashtags_stream_equals_batch(spark, odd, tmp_path):
 
 
 def _late_feed(odd, feed):
-    """The status feed in three files, its oldest statuses in the last one, with some messages sent again."""
+    """The status feed in files, its oldest statuses in the last one, with some messages sent again."""
     os.makedirs(feed)
     table = pq.read_table(os.path.join(odd, "status_feed.parquet")).sort_by("received_at")
     third = table.num_rows // 3
+    # Made up for the test: the first message is no status.
+    first = table.slice(0, 1).to_pylist()[0] | {"partition": 99, "value": "{}"}
+    pq.write_table(pa.Table.from_pylist([first], table.schema), os.path.join(feed, "part-.parquet"))
     for i, part in enumerate([table.slice(third, third), table.slice(2 * third), pa.concat_tables([table.slice(0, third), table.slice(2 * third, 20)])]):
         pq.write_table(part, os.path.join(feed, f"part-{i}.parquet"))
 
