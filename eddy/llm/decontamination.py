@@ -23,6 +23,9 @@ MASKS = ((0, 1, 5, 7, 8), (0, 1, 2, 4, 7))
 WINDOW_WORDS, MIN_AGREEMENT = 30, 0.8
 # So is a quote of this many words in a row without any replaced.
 QUOTE_WORDS = 13
+# Texts are searched in stretches of this many words. A row with many hits is copied for each of them before any is compared, so
+# a long text that quotes the benchmark again and again would fill the memory as one row.
+STRETCH_WORDS = 500
 # Benchmark hashes sent to every task at once, with the items' words (about 50 MB); a larger benchmark is searched for in parts.
 MAX_BROADCAST_HASHES = 500_000
 
@@ -44,6 +47,15 @@ def seed_hashes(words: Column) -> Column:
     return F.when(F.size(words) >= SPAN, F.concat(*[hashes(n, mask) for n, mask in enumerate(MASKS)]))
 
 
+def _stretches(texts: DataFrame) -> DataFrame:
+    """Overlapping stretches of ``words``, each with the place of its first word; every hit has all words it is compared by in one."""
+    before, after, start = WINDOW_WORDS - SPAN, WINDOW_WORDS, F.col("start")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SPAN, F.lit(0)), F.lit(STRETCH_WORDS))
+    return (texts.select("*", F.explode(starts).alias("start"))
+            .withColumn("from", F.greatest(start - before, F.lit(0)))
+            .withColumn("words", F.slice("words", F.col("from") + 1, start - F.col("from") + STRETCH_WORDS + after)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages found in ``docs`` (``doc_id, text``): one row per document text and item.
 
@@ -64,11 +76,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = materialize(items.select(F.col("item_key").alias("text_of"), "item_words").distinct(), "benchmark-words")
     parts = max(1, -(-index.count() // MAX_BROADCAST_HASHES))
     # The hashes are a column of their own before they are exploded: exploding and joining then compile
-    # to one loop over each text, which copies text and words only for hits. The outer form keeps Spark from
+    # to one loop over each stretch, which copies its words only for hits. The outer form keeps Spark from
     # filtering on the hashes first, which would compute them twice.
-    hashed = (docs.select("doc_id", "text", split_words(F.col("text")).alias("words"))
-              .select("*", seed_hashes(F.col("words")).alias("hashes"))
-              .select("doc_id", "text", "words", F.posexplode_outer("hashes").alias("doc_seed", "doc_hash")))
+    hashed = (_stretches(docs.select("doc_id", F.xxhash64("text").alias("text_key"), split_words(F.col("text")).alias("words")))
+              .select("doc_id", "text_key", "from", "words", seed_hashes(F.col("words")).alias("hashes"))
+              .select("doc_id", "text_key", "from", "words", F.posexplode_outer("hashes").alias("doc_seed", "doc_hash")))
     found = None
     for part in range(parts):
         seeds, words = (df if parts == 1 else df.where(F.pmod(key, F.lit(parts)) == part)
@@ -113,8 +125,8 @@ def _compared(hits: DataFrame) -> DataFrame:
     quoted = (F.size("item_words") - F.col("at") >= QUOTE_WORDS) & (quote("item_words", F.col("at")) == quote("words", F.col("at") + F.col("position")))
     return (hits.withColumn("at", position("item_seed", "item_words"))
             .withColumn("position", position("doc_seed", "words") - F.col("at"))
-            .select("doc_id", F.xxhash64("text").alias("text_key"), "item_id", "position", (same / length).alias("agreement"), quoted.alias("quoted"))
-            .select("doc_id", "text_key", "item_id", "position", "agreement", ((F.col("agreement") >= MIN_AGREEMENT) | F.col("quoted")).alias("is_leak")))
+            .select("doc_id", "text_key", "item_id", "from", "position", (same / length).alias("agreement"), quoted.alias("quoted"))
+            .select("doc_id", "text_key", "item_id", (F.col("from") + F.col("position")).alias("position"), "agreement", ((F.col("agreement") >= MIN_AGREEMENT) | F.col("quoted")).alias("is_leak")))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -190,3 +190,12 @@ def test_quotes_and_short_items_are_found(spark):
     benchmark = spark.createDataFrame([(0, " ".join(long)), (1, " ".join(short)), (2, ""), (3, None)], "item_id long, text string")
     found = decontamination.find_leaks(documents(spark, [(i, " ".join(t), None) for i, t in enumerate(texts)]), benchmark).collect()
     assert {(r["doc_id"], r["item_id"], r["position"]) for r in found} == {(0, 0, 41), (1, 0, 0), (3, 1, 20), (4, 1, 0)}
+
+
+def test_a_long_text_that_quotes_an_item_again_and_again(spark):
+    # Each place in the 20,000 words is a hit; copies of the whole text for each of them would not fit in memory.
+    item = prose(300, 50)
+    docs = documents(spark, [(0, " ".join(item * 400), None), (1, " ".join(prose(5, 700) + item[:30] + prose(6, 400)), None)])
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = {(r["doc_id"], r["position"], r["agreement"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 19950, 1.0), (1, 700, 1.0)}
