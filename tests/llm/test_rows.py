@@ -199,3 +199,11 @@ def test_a_long_text_that_quotes_an_item_again_and_again(spark):
     benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
     found = {(r["doc_id"], r["position"], r["agreement"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == {(0, 19950, 1.0), (1, 700, 1.0)}
+
+
+def test_passages_are_found_wherever_a_long_text_holds_them(spark):
+    item = prose(301, 70)
+    texts = [prose(n, n) + item[20:50] + prose(n + 1, 300) for n in range(200, 330, 3)]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, [(len(t), " ".join(t), None) for t in texts]), benchmark).collect()
+    assert {(r["doc_id"], r["position"], r["agreement"]) for r in found} == {(len(t), len(t) - 350, 1.0) for t in texts}
