@@ -2,11 +2,12 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 
-from eddy.operators import coverage
+from eddy.operators import coverage, graph
 from eddy.operators.cascades import cascades
 from eddy.operators.components import connected_components
 from eddy.operators.influence import influence
@@ -92,3 +93,38 @@ def test_a_long_cascade_leads_to_its_origin(spark):
     found = {r["user_name"]: (r["source_user"], r["origin_user"], r["depth"]) for r in cascades(shares, follows).collect()}
     assert found == {f"u{i}": (f"u{i - 1}" if i else None, "u0", i) for i in range(n)}
     assert cascades(shares.limit(0), follows).count() == 0
+
+
+@pytest.mark.parametrize("per_task", [7, 2_000_000])
+def test_reach_against_a_plain_loop(spark, monkeypatch, per_task):
+    monkeypatch.setattr(graph, "FOLLOWS_PER_TASK", per_task * 3)
+    monkeypatch.setattr(graph, "SHARES_PER_TASK", per_task * 3)
+    rng = random.Random(per_task)
+    posts = [(f"l{rng.randrange(9)}", f"u{rng.randrange(14)}", rng.randrange(4 * 3600)) for _ in range(60)] * 2 + [("alone", "nobody", 5)]
+    edges = [(f"u{rng.randrange(12)}", f"f{int(rng.random() ** 2 * 40)}") for _ in range(90)] * 2 + [("u1", "u1"), ("u2", "é")]
+    shares = spark.createDataFrame(posts, "url string, user_name string, at long").selectExpr("url", "user_name", "timestamp_seconds(at) as shared_at")
+    follows = spark.createDataFrame(edges, "user_name string, follower_name string")
+    via, first = {}, {}
+    for url, user, at in posts:
+        for follower in {f for u, f in edges if u == user}:
+            via.setdefault((url, follower), set()).add(user)
+            first[url, follower] = min(at // 3600, first.get((url, follower), 99))
+    assert sorted(map(tuple, graph.reach_edges(shares, follows).collect())) == sorted((*k, len(v)) for k, v in via.items())
+    reach_of = {url: sum(u == url for u, _ in via) for url, _, _ in posts}
+    assert {r["url"]: (r["sharers"], r["reach"]) for r in graph.reach_counts(shares, follows).collect()} == {
+        url: (len({u for l, u, _ in posts if l == url}), n) for url, n in reach_of.items()}
+    asked = spark.createDataFrame([(1, "l1"), (2, "l1"), (3, "unknown"), (4, None), (5, "alone")], "request_id long, url string")
+    assert {r["request_id"]: r["reach"] for r in graph.reach_for_requests(asked, shares, follows).collect()} == {1: reach_of["l1"], 2: reach_of["l1"], 3: 0, 4: 0, 5: 0}
+    hours = [(url, h, sum(u == url and at == h for (u, _), at in first.items()), sum(u == url and at <= h for (u, _), at in first.items()))
+             for url, h in sorted({(u, at) for (u, _), at in first.items()})]
+    grown = graph.reach_growth(shares, follows).selectExpr("url", "unix_seconds(hour) div 3600", "new_followers", "reach")
+    assert sorted(map(tuple, grown.collect())) == hours
+
+
+def test_reach_shuffles_no_pairs_of_link_and_follower(spark):
+    shares = spark.createDataFrame([("l", "u", None)], "url string, user_name string, shared_at timestamp")
+    follows = spark.createDataFrame([("u", "f")], "user_name string, follower_name string")
+    asked = spark.createDataFrame([(1, "l")], "request_id long, url string")
+    for df in (graph.reach_edges(shares, follows), graph.reach_counts(shares, follows), graph.reach_growth(shares, follows), graph.reach_for_requests(asked, shares, follows)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(url#\d+, follower_name#", plan)
