@@ -34,8 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("text_key").alias("leak__")).distinct()
+    """Drop documents that hold a passage of the benchmark.
+
+    The few keys of leaking texts are written first, so Spark knows their size and need not shuffle all texts to meet them.
+    """
+    leaks = materialize(find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("text_key").alias("leak__")).distinct(), "leaks")
     return docs.join(leaks, F.xxhash64("text") == F.col("leak__"), "left_anti")
 
 

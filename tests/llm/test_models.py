@@ -204,6 +204,15 @@ def test_documents_in_close_languages_are_kept(spark):
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
 
 
+def test_texts_are_not_shuffled_to_drop_benchmark_leaks(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, f"as told: {passage}"), (2, "a text of its own")], "doc_id long, text string")
+    spark.createDataFrame([("item", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert [r["doc_id"] for r in kept.collect()] == [2]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = read_table(spark, folder, "documents")
