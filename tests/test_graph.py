@@ -128,3 +128,13 @@ def test_reach_shuffles_no_pairs_of_link_and_follower(spark):
     for df in (graph.reach_edges(shares, follows), graph.reach_counts(shares, follows), graph.reach_growth(shares, follows), graph.reach_for_requests(asked, shares, follows)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"hashpartitioning\(url#\d+, follower_name#", plan)
+
+
+def test_rows_are_packed_by_url_and_account_before_they_are_dealt(spark):
+    shares = spark.createDataFrame([("u", "a")], "url string, user_name string")
+    follows = spark.createDataFrame([("a", "f")], "user_name string, follower_name string")
+    df = graph.reach_edges(shares, follows)
+    assert [tuple(r) for r in df.collect()] == [("u", "f", 1)]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan[plan.index("RepartitionByExpression"):]
+    assert re.search(r"Sort \[url#\d+ [^,\]]*\], false", dealt) and re.search(r"Sort \[sharer#\d+ [^,\]]*\], false", dealt)
