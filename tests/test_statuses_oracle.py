@@ -1,6 +1,7 @@
 """Status-feed jobs against DuckDB statements of their results."""
 
 import os
+import re
 
 import pytest
 
@@ -32,3 +33,12 @@ CASES = [
 def test_matches_oracle(spark, data_root, folder, job, sql):
     path = os.path.join(data_root, folder)
     assert_same(job(spark, path), path, sql)
+
+
+@pytest.mark.parametrize("job", [statuses.url_reach_from_statuses, statuses.hashtag_reach])
+def test_reach_does_not_shuffle_whole_messages(spark, data_root, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr(statuses, "materialize", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    job(spark, os.path.join(data_root, "odd"))
+    first_arrival = re.search(r"Aggregate \[status_id.*min\((.*)\)", plans[0])[1]
+    assert "screen_name" in first_arrival and "value, " not in first_arrival and "text, " not in first_arrival
