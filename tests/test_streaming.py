@@ -60,6 +60,14 @@ def test_word_ingest_lands_each_message_once(spark, odd, tmp_path):
     assert _rows(wd.replay_audit(jobs.landed_messages(spark, out)), audit) == _rows(wd.word_stream_replay_audit(spark, str(tmp_path)), audit)
 
 
+def test_the_first_batch_of_a_keyed_table_merges_with_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 5)], "k int, n long")
+    table = KeyedTable(spark, str(tmp_path / "t"), F.col("k").cast("string"))
+    both = table.near(rows, rows.schema, 0).unionByName(rows)
+    assert [tuple(r) for r in both.collect()] == [(1, 5)]
+    assert "Union" not in both._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_keyed_table_changes_only_touched_parts_and_survives_retries(spark, tmp_path):
     path = str(tmp_path / "t")
     schema = "k int, n long"
