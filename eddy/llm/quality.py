op7_quality_ledger: measure texts with a few whole-text operations

Symptom: op7_quality_ledger spent nearly all its CPU time in Python, far more than reading and counting the words of a text needs.
Evidence: over 0.51 GB of documents, 347 of 360 CPU seconds a GB were Python's; the word, letter and symbol patterns and the numbering of words one by one took most of it.
Fix: Arrow splits a text and numbers its words, characters are counted in bulk, and triples of words are numbered in one step instead of two sorts. Every measure is the same.
Effect: at 0.6 GB of input CPU 312 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2456 -> 1032 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 59 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 198 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,15 +8,17 @@ one, or finding what a rule costs, needs the bits alone and no text.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.words import WORD_PATTERN
 from eddy.sources.tables import read_table
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words",
@@ -49,40 +51,52 @@ POLICIES = {
     2: Policy(("too_short", "repeats_itself", "symbols", "upper_case", "stuttering", "few_letters"), 1),
 }
 
-_words = re.compile(WORD_PATTERN).findall
-_symbols = re.compile(r"[#*$%&|<>]+").findall
+# The white space of ``eddy.llm.words``, as Arrow splits by it too.
+SPACES = " \t\n\v\f\r"
+SYMBOLS = "#*$%&|<>"
+
+_ascii = bytes(range(128))
 _letters = re.compile(r"[^\W\d_]+").findall
 
 
+def _count(text: bytes, characters: str) -> int:
+    """How many of the ASCII ``characters`` are in a UTF-8 text."""
+    return len(text) - len(text.translate(None, characters.encode()))
+
+
+def _repeated(ids: np.ndarray, n_distinct: int) -> int:
+    """Words that are part of a run of three words found more than once; ``ids`` numbers the distinct words from 0."""
+    pairs = ids[:-1] * n_distinct + ids[1:]
+    if n_distinct ** 3 >= 2 ** 63:
+        # Numbered first, so that the number of a triple fits.
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    triples = pairs[:-1] * n_distinct + ids[2:]
+    order = np.argsort(triples)
+    ordered = triples[order]
+    twice = np.flatnonzero(ordered[1:] == ordered[:-1])
+    covered = np.zeros(len(ids), bool)
+    for starts in (order[twice], order[twice + 1]):
+        for k in range(3):
+            covered[starts + k] = True
+    return int(np.count_nonzero(covered))
+
+
 def measure_text(text: str | None) -> tuple[int, ...]:
-    """The ``MEASURES`` of one text; a null text has no words, lines or letters."""
-    if not text:
+    """The ``MEASURES`` of one text; one that is null or white space has no words, lines or letters."""
+    used = (text or "").strip(SPACES)
+    if not used:
         return (0,) * len(MEASURES)
-    words = _words(text)
-    n = len(words)
-    index: dict[str, int] = {}
-    ids = np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, n)
-    repeated = longest = 0
-    if n >= 3:
-        # Pairs are numbered first, so the number of a triple stays below n * n.
-        _, pairs = np.unique(ids[:-1] * len(index) + ids[1:], return_inverse=True)
-        _, triples, times = np.unique(pairs[:-1] * len(index) + ids[2:], return_inverse=True, return_counts=True)
-        twice = times[triples] > 1
-        covered = np.zeros(n, bool)
-        covered[:-2] |= twice
-        covered[1:-1] |= twice
-        covered[2:] |= twice
-        repeated = int(covered.sum())
-    if n:
-        changes = np.flatnonzero(np.diff(ids)) + 1
-        longest = int(np.diff(np.concatenate(([0], changes, [n]))).max())
-    lines = [line for line in text.split("\n") if _has_word(line)]
-    letters = "".join(_letters(text))
-    return (n, sum(map(len, words)), sum(map(len, _symbols(text))), len(lines) - len(set(lines)), repeated, len(lines),
-            len(index), sum(map(str.isupper, letters)) if not letters.islower() else 0, len(letters), longest)
-
-
-_has_word = re.compile(WORD_PATTERN).search
+    words = pc.ascii_split_whitespace(pa.array([used], pa.large_string())).values.dictionary_encode()
+    ids, n_distinct = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
+    bounds = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1], [True])))
+    lines = [line for line in text.split("\n") if line.strip(SPACES)]
+    encoded = used.encode()
+    # ASCII letters are counted in bulk; only other characters need the tables of Unicode.
+    others = "".join(_letters(encoded.translate(None, _ascii).decode()))
+    n_upper = _count(encoded, string.ascii_uppercase)
+    return (len(ids), len(used) - _count(encoded, SPACES), _count(encoded, SYMBOLS), len(lines) - len(set(lines)),
+            _repeated(ids, n_distinct) if len(ids) >= 3 else 0, len(lines), n_distinct, n_upper + sum(map(str.isupper, others)),
+            n_upper + _count(encoded, string.ascii_lowercase) + len(others), int(np.diff(bounds).max()))
 
 
 def _measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -1,10 +1,12 @@
 """Row-level results of the training-data operators on small made-up rows, odd ones included."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,22 @@ def test_quality_measures_match_their_definition():
     assert set(quality.measure_text(None)) == {0}
 
 
+def test_quality_measures_beyond_ascii():
+    rng, odd = random.Random(4), "aAzZ \n\t\v\f\r\x1c\x85\xa0\u2003#|<_0½²٣éÉßǅⅧⒶ一ʰª\0"
+    for text in ["", " \n\t", *odd, *("".join(rng.choices(odd, k=rng.randrange(80))) for _ in range(2000))]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        letters = "".join(re.findall(r"[^\W\d_]+", text))
+        runs = [len(list(same)) for _, same in itertools.groupby(words)]
+        want = (len(set(words)), sum(c.isupper() for c in letters), len(letters), max(runs, default=0))
+        assert quality.measure_text(text)[6:] == want, text
+        assert quality.measure_text(text)[2] == len(re.findall(r"[#*$%&|<>]", text)), text
+
+
+def test_repeated_triples_are_found_among_any_number_of_distinct_words():
+    ids = np.array([0, 1, 2, 5, 0, 1, 2, 3, 3, 3, 3, 4])
+    assert quality._repeated(ids, 6) == quality._repeated(ids, 2 ** 31) == 10
+
+
 def test_ledger_policies_and_ablations(spark):
     texts = [" ".join(prose(i, 200)) for i in range(5)] + ["short", None, " ".join(["THE", "END"] * 100)]
     ledger = quality.rule_ledger(documents(spark, [(i, t, None) for i, t in enumerate(texts)])).cache()
