home_timelines: send readers packed statuses, not one row for each

Symptom: home_timelines shuffled far more than it read, since every follower of an account got a row for each of its newest statuses.
Evidence: on a hundred times sf0.1 those rows were 908 of 1,560 MB shuffled, and sorting them before the shuffle spilled 615 MB; follows were shuffled twice, once to drop repeats and once for the join.
Fix: an account's newest statuses reach each follower as one packed row and are unpacked after the shuffle; follows are dealt once, by account. Nothing is forced to be broadcast.
Effect: at 1 GB of input CPU 633 -> 396 s, shuffle 1.42 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 923 -> 219 MB; at 6 GB of input CPU 2065 -> 1262 s, shuffle 9.33 -> 5.39 GB, spill 6.15 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 111 -> 17 s, peak JVM execution memory of a task 1988 -> 983 MB; with hot keys, at 1 GB of input CPU 436 -> 407 s, shuffle 1.26 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 823 -> 220 MB.

@@ -15,11 +15,18 @@ def home_timelines(statuses: DataFrame, follows: DataFrame, k: int = 20) -> Data
     """Up to ``k`` rows per follower, newest first: follower_name, rank, status_id, screen_name, text, received_at.
 
     ``statuses`` has one row per status_id. Nobody sees more than the ``k``
-    newest statuses of one account, so only those meet its followers, and
-    texts join the finished ranking alone.
+    newest statuses of one account, so only those meet its followers, packed
+    into one row per follower: one account's rows follow each other and shrink
+    to little more than the followers' names when they are shuffled. Texts join
+    the finished ranking alone.
     """
-    posts = _newest(statuses.where("screen_name is not null").select("status_id", "screen_name", "received_at"), "screen_name", k).drop("rank")
-    f = follows.select("user_name", "follower_name").distinct()
-    seen = _newest(posts.join(f, F.col("screen_name") == F.col("user_name")).select("follower_name", "status_id", "received_at"), "follower_name", k)
+    posts = _newest(statuses.where("screen_name is not null").select("status_id", "screen_name", "received_at"), "screen_name", k)
+    packed = posts.groupBy("screen_name").agg(F.collect_list(F.struct("status_id", "received_at")).alias("posts"))
+    # Dealt by account before repeated follows are dropped, the follows need no second shuffle for the join.
+    f = follows.select("user_name", "follower_name").repartition("user_name").distinct()
+    met = packed.join(f, F.col("screen_name") == F.col("user_name")).sortWithinPartitions("screen_name").select("follower_name", "posts")
+    # The number is given so that Spark does not merge tasks that read little but unpack much.
+    met = met.repartition(int(met.sparkSession.conf.get("spark.sql.shuffle.partitions")), "follower_name")
+    seen = _newest(met.select("follower_name", F.inline("posts")), "follower_name", k)
     return (seen.select("follower_name", "rank", "status_id").join(statuses, "status_id")
             .select("follower_name", "rank", "status_id", "screen_name", "text", "received_at"))

@@ -4,7 +4,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from eddy.operators.timelines import home_timelines
 from eddy.plans import heavy_hitters_sql, statuses, statuses_sql
 from tests.oracle import assert_same
 
@@ -42,3 +44,21 @@ def test_reach_does_not_shuffle_whole_messages(spark, data_root, monkeypatch, jo
     job(spark, os.path.join(data_root, "odd"))
     first_arrival = re.search(r"Aggregate \[status_id.*min\((.*)\)", plans[0])[1]
     assert "screen_name" in first_arrival and "value, " not in first_arrival and "text, " not in first_arrival
+
+
+def test_timelines_shuffle_a_row_per_follow(spark):
+    posted = [(i, name, None if i % 5 == 0 else f"text {i}", at) for i, (name, at) in enumerate(
+        (name, at) for name in ("a", "b", "c", None) for at in (3, 1, 3, None, 2))]
+    follows = [("a", "x"), ("a", "x"), ("b", "x"), ("c", "y"), ("a", None), (None, "z"), ("nobody", "z"), ("a", "a")]
+    kept = spark.createDataFrame(posted, "status_id long, screen_name string, text string, at long").withColumn("received_at", F.timestamp_seconds("at")).drop("at")
+    found = home_timelines(kept, spark.createDataFrame(follows, "user_name string, follower_name string"), 3)
+    want = set()
+    for reader in {r for _, r in follows}:
+        seen = [p for p in posted if p[1] is not None and (p[1], reader) in follows]
+        newest = sorted(seen, key=lambda p: (p[3] or 0, p[0]), reverse=True)[:3]
+        want |= {(reader, rank, *p) for rank, p in enumerate(newest, 1)}
+    rows = found.select("follower_name", "rank", "status_id", "screen_name", "text", F.unix_seconds("received_at")).collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Statuses are unpacked above the shuffle to their readers, and follows are dealt once, by account.
+    assert re.search(r"Generate inline\(posts.*RepartitionByExpression \[follower_name.*RepartitionByExpression \[user_name", plan, re.S)
